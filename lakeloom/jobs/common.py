@@ -40,3 +40,8 @@ def parquet_sources(tables_dir: str, mapping: Mapping[str, str]) -> dict:
 
 def fresh_lake(spark: SparkSession, label: str) -> Lake:
     return Lake(spark, new_work_dir(spark, label))
+
+
+def table_stream_options(name: str) -> dict[str, str]:
+    """Options that make a file stream over a tables folder pick only ``<name>.parquet``."""
+    return {"pathGlobFilter": f"{name}.parquet"}

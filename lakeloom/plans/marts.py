@@ -115,6 +115,11 @@ def works(anime: DataFrame, manga: DataFrame) -> DataFrame:
     return union_tagged({"anime": anime, "manga": manga}, WORK_COLUMNS)
 
 
+def union_tagged_columns(anime: DataFrame, manga: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Anime and manga rows on the given shared columns, tagged with ``kind``."""
+    return union_tagged({"anime": anime, "manga": manga}, columns)
+
+
 def work_genre_rows(stacked: DataFrame) -> DataFrame:
     """One row per work and genre element."""
     return stacked.select("kind", "id", F.explode("genres").alias("genre"), "average_score", "popularity")
@@ -122,7 +127,9 @@ def work_genre_rows(stacked: DataFrame) -> DataFrame:
 
 def work_genre_pairs(stacked: DataFrame) -> DataFrame:
     """One row per unordered pair of different genres within a work."""
-    return tag_pairs(stacked, "genres", ["kind", "id", "average_score"], "genre_a", "genre_b")
+    return tag_pairs(stacked, "genres", ["kind", "id", "average_score"], "genre_a", "genre_b").select(
+        "kind", "id", "genre_a", "genre_b", "average_score"
+    )
 
 
 def _medians(columns: Sequence[str], exact: bool) -> dict[str, object]:

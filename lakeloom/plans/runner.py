@@ -152,6 +152,7 @@ class _Run:
             select=table.select,
             keys=keys,
             column=table.join_filter.column if table.join_filter else None,
+            key_column="_key",
             drop_repeats=table.stream.drop_repeats,
             source_file=table.file,
             max_files_per_trigger=table.stream.max_files_per_trigger,

@@ -24,6 +24,7 @@ def stream_extract(
     select: Sequence[str] = (),
     keys: DataFrame | None = None,
     column: str | None = None,
+    key_column: str | None = None,
     drop_repeats: bool = False,
     source_file: str | None = None,
     max_files_per_trigger: int | None = None,
@@ -32,7 +33,8 @@ def stream_extract(
     """Extract rows from files under ``source`` into the parquet folder ``sink``.
 
     Steps per micro-batch: row filter, projection, semi-join against the
-    static ``keys`` (rows whose ``column`` is a wanted key), removal of
+    static ``keys`` (rows whose ``column`` equals a ``key_column`` value of
+    ``keys``; the default is the same name), removal of
     exact repeats across all batches (state holds the distinct extracted
     rows, i.e. the size of the result, not of the source), then audit
     columns.  The file sink commits each batch once; a restart from
@@ -44,7 +46,7 @@ def stream_extract(
     if select:
         stream = project(stream, select)
     if keys is not None:
-        stream = semi_join(stream, keys, column)
+        stream = semi_join(stream, keys, column, key_column)
     if drop_repeats:
         stream = stream.dropDuplicates()
     if source_file is not None:
