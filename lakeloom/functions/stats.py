@@ -43,6 +43,16 @@ def exact_lower_median(column: str) -> Column:
     return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{column}`)")
 
 
-def mean_rounded(column: str, scale: int) -> Column:
-    """Mean of the non-NULL values, rounded half away from zero."""
-    return F.round(F.avg(F.col(column)), scale)
+def mean_rounded(column: str, scale: int, floating: bool = False) -> Column:
+    """Mean of the non-NULL values, rounded half away from zero.
+
+    For floating inputs the mean is taken over exact decimals, because a
+    running double sum drifts (8 values summing to 55.7 would average to
+    6.96249... and round down); any NaN makes the mean NaN.  Integral
+    inputs are summed exactly already.
+    """
+    value = F.col(column)
+    if not floating:
+        return F.round(F.avg(value), scale)
+    exact = F.round(F.avg(value.try_cast("decimal(30,10)")), scale).cast("double")
+    return F.when(F.max(F.isnan(value)), F.lit(float("nan"))).otherwise(exact)

@@ -27,3 +27,8 @@ def lake_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored contents after the two writes of :func:`lake_overwrite`."""
     lake, _ = _write_twice(spark, tables_dir)
     return lake.read("bronze", "demo", "episode")
+
+
+# -- DuckDB reference SQL over the source tables (views named like the tables) --
+SEASON_TWO_EPISODES_SQL = "SELECT * FROM title_episode WHERE seasonNumber = '2'"
+SEASON_TWO_COUNT_SQL = "SELECT count(*) AS rows FROM title_episode WHERE seasonNumber = '2'"

@@ -165,3 +165,61 @@ def silver_chain_order(spark: SparkSession, tables_dir: str) -> DataFrame:
         "explode": {"column": "data", "alias": "media"},
     }
     return refine(read_table(spark, tables_dir, "anime_pages"), block)
+
+
+# -- DuckDB reference SQL over the source tables (views named like the tables) --
+def _duck_works(pages: str, extra: str) -> str:
+    """Silver works of a page table: exploded, typed, filtered, latest fetch per id."""
+    return f"""
+    SELECT w.*
+    FROM (
+      SELECT arg_max(struct_pack(id := e.id, format := e.format, average_score := TRY_CAST(e.averageScore AS INTEGER),
+                                 popularity := TRY_CAST(e.popularity AS INTEGER),
+                                 start_year := TRY_CAST(e.startDate.year AS INTEGER), genres := e.genres,
+                                 episodes := {extra}), coletado_utc) AS w
+      FROM (SELECT unnest(data) AS e, coletado_utc FROM {pages})
+      WHERE e.id IS NOT NULL AND TRY_CAST(e.startDate.year AS INTEGER) IS NOT NULL
+        AND NOT list_contains(coalesce(e.genres, []), 'Hentai')
+        AND len(list_filter(coalesce(e.genres, []), lambda x: x IS NULL)) = 0
+      GROUP BY e.id
+    )
+    """
+
+
+ANIME_WORKS_SQL = _duck_works("anime_pages", "TRY_CAST(e.episodes AS INTEGER)")
+MANGA_WORKS_SQL = _duck_works("manga_pages", "NULL")
+
+LATEST_MANGA_COPY_SQL = """
+SELECT e.id AS id, arg_max(e.popularity, coletado_utc) AS popularity,
+       arg_max(e.averageScore, coletado_utc) AS average_score, max(coletado_utc) AS coletado_utc
+FROM (SELECT unnest(data) AS e, coletado_utc FROM manga_pages)
+GROUP BY e.id
+"""
+
+WORKS_TAGGED_SQL = f"""
+SELECT 'anime' AS kind, id, format, average_score, popularity, start_year, genres FROM ({ANIME_WORKS_SQL}) a
+UNION ALL
+SELECT 'manga' AS kind, id, format, average_score, popularity, start_year, genres FROM ({MANGA_WORKS_SQL}) m
+"""
+
+WORK_GENRE_ROWS_SQL = f"""
+SELECT kind, id, unnest(genres) AS genre, average_score, popularity FROM ({WORKS_TAGGED_SQL}) w
+"""
+
+GENRE_STATS_EXACT_SQL = f"""
+SELECT kind, genre, count(*) AS works, round(avg(average_score), 2) AS avg_score,
+       CAST(quantile_disc(average_score, 0.5) AS DOUBLE) AS median_score,
+       CAST(quantile_disc(popularity, 0.5) AS DOUBLE) AS median_popularity,
+       count(*) FILTER (WHERE popularity >= 1000) AS popular_works
+FROM ({WORK_GENRE_ROWS_SQL}) g
+GROUP BY kind, genre
+"""
+
+EPISODE_BUCKET_LABELS_SQL = f"""
+SELECT id, episodes,
+       CASE WHEN episodes IS NULL THEN 'unknown' WHEN episodes = 1 THEN '1'
+            WHEN episodes BETWEEN 2 AND 12 THEN '2-12' WHEN episodes BETWEEN 13 AND 24 THEN '13-24'
+            WHEN episodes BETWEEN 25 AND 52 THEN '25-52' ELSE '53+' END AS bucket,
+       CAST(floor(start_year / 10) * 10 AS INTEGER) AS decade
+FROM ({ANIME_WORKS_SQL}) a
+"""

@@ -108,3 +108,21 @@ def quality_gate_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where((F.col("run_id") == result.run_id) & (F.col("layer") == "silver"))
         .select(*SUITE_COLUMNS, F.lit(verdict).alias("gate_passed"))
     )
+
+
+# -- DuckDB reference SQL over the source tables (views named like the tables) --
+SERIES_NOT_EMPTY_SQL = """
+SELECT count(*) AS row_count, count(*) > 0 AS passed FROM title_episode WHERE parentTconst = 'tt0000000042'
+"""
+
+RATINGS_KEY_UNIQUE_SQL = """
+SELECT count(*) AS row_count, (SELECT count(*) FROM (SELECT DISTINCT tconst FROM title_ratings)) AS distinct_count,
+       count(*) = (SELECT count(*) FROM (SELECT DISTINCT tconst FROM title_ratings)) AS passed
+FROM title_ratings
+"""
+
+CAST_LISTING_KEY_UNIQUE_SQL = """
+WITH k AS (SELECT count(*) AS n FROM (SELECT DISTINCT tconst, ordering FROM title_principals))
+SELECT count(*) AS row_count, (SELECT n FROM k) AS distinct_count, count(*) = (SELECT n FROM k) AS passed
+FROM title_principals
+"""

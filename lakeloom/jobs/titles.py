@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.casts import lenient_cast
 from lakeloom.jobs.common import TITLE_SOURCES, fresh_lake, parquet_sources, read_table
+from lakeloom.operators.extract import stamp_audit
+from lakeloom.operators.refine import cast_columns, dedup, drop_columns, rename_columns
 from lakeloom.plans import marts
 from lakeloom.plans.runner import run
 from lakeloom.plans.spec import RunSpec
@@ -142,3 +144,98 @@ def episode_rank_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake, episode, ratings = _silver_pair(spark, tables_dir)
     rated = marts.episode_ratings(episode, ratings, lake.read("silver", PIPELINE, "basics"))
     return marts.episode_rank_listing(rated)
+
+
+# -- single refinement steps on the dumps --------------------------------------
+def silver_rename_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crew rows renamed in declared order: tconst -> title_id -> episode_id; a missing name is ignored."""
+    crew = read_table(spark, tables_dir, "title_crew")
+    return rename_columns(crew, [("tconst", "title_id"), ("title_id", "episode_id"), ("absent_col", "x")])
+
+
+def silver_cast_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings with votes and rating cast leniently; bad values become NULL."""
+    ratings = read_table(spark, tables_dir, "title_ratings")
+    return cast_columns(ratings, {"numVotes": "int", "averageRating": "double"}).select(
+        "tconst", "averageRating", "numVotes"
+    )
+
+
+def silver_dedup_any(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One cast-listing row per (tconst, ordering), any whole row surviving."""
+    return dedup(read_table(spark, tables_dir, "title_principals"), ["tconst", "ordering"])
+
+
+def silver_drop_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stamped catalog rows with columns dropped by exact, case-sensitive name."""
+    basics = stamp_audit(read_table(spark, tables_dir, "title_basics"), "title.basics.tsv.gz")
+    return drop_columns(basics, ["_source_file", "ORIGINALTITLE", "no_such"])
+
+
+# -- DuckDB reference SQL over the source tables (views named like the tables) --
+# Lenient integer text: optional sign, digits with at most one point, truncated.
+_INT_TEXT = r"'^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$'"
+_DOUBLE_TEXT = r"'^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$'"
+
+
+def _duck_int(col: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({col}, {_INT_TEXT}) THEN TRY_CAST("
+        f"regexp_extract({col}, '^\\s*([+-]?)', 1) || coalesce(nullif(regexp_extract({col}, '^\\s*[+-]?(\\d*)', 1), ''), '0')"
+        f" AS INTEGER) END"
+    )
+
+
+def _duck_double(col: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({col}, {_DOUBLE_TEXT}) THEN CAST(regexp_replace({col}, '^\\s+|\\s+$', '', 'g') AS DOUBLE)"
+        f" WHEN regexp_matches({col}, '^\\s*NaN\\s*$') THEN CAST('NaN' AS DOUBLE) END"
+    )
+
+
+CAST_RATINGS_LENIENT_SQL = f"""
+SELECT tconst, {_duck_double('averageRating')} AS averageRating, {_duck_int('numVotes')} AS numVotes
+FROM title_ratings
+"""
+
+RENAME_CREW_KEY_SQL = "SELECT tconst AS episode_id, directors, writers FROM title_crew"
+
+DISTINCT_CAST_LISTING_SQL = "SELECT DISTINCT * FROM title_principals"
+
+SERIES_SEASON_SUMMARY_EXACT_SQL = f"""
+WITH ep AS (
+  SELECT tconst AS episode_id, {_duck_int('seasonNumber')} AS season
+  FROM title_episode WHERE parentTconst = 'tt0000000042'
+), rt AS (
+  SELECT tconst, {_duck_double('averageRating')} AS rating, {_duck_int('numVotes')} AS votes FROM title_ratings
+)
+SELECT season, count(*) AS episodes, round(avg(rating), 3) AS avg_rating,
+       round(quantile_disc(rating, 0.5), 3) AS median_rating, CAST(sum(votes) AS BIGINT) AS total_votes
+FROM ep JOIN rt ON rt.tconst = ep.episode_id
+GROUP BY season
+"""
+
+ALL_SERIES_SEASON_SUMMARY_SQL = f"""
+WITH ep AS (
+  SELECT tconst AS episode_id, parentTconst AS series_id, {_duck_int('seasonNumber')} AS season FROM title_episode
+), rt AS (
+  SELECT tconst, {_duck_double('averageRating')} AS rating, {_duck_int('numVotes')} AS votes FROM title_ratings
+)
+SELECT series_id, season, count(*) AS episodes, round(avg(rating), 3) AS avg_rating,
+       round(quantile_disc(rating, 0.5), 3) AS median_rating, CAST(sum(votes) AS BIGINT) AS total_votes
+FROM ep JOIN rt ON rt.tconst = ep.episode_id
+GROUP BY series_id, season
+"""
+
+SERIES_EPISODE_RATINGS_SQL = f"""
+WITH ep AS (
+  SELECT tconst AS episode_id, {_duck_int('seasonNumber')} AS season, {_duck_int('episodeNumber')} AS episode
+  FROM title_episode WHERE parentTconst = 'tt0000000042'
+), rt AS (
+  SELECT tconst, {_duck_double('averageRating')} AS averageRating, {_duck_int('numVotes')} AS numVotes FROM title_ratings
+), cat AS (
+  SELECT b.tconst, b.primaryTitle FROM title_basics AS b WHERE b.tconst IN (SELECT episode_id FROM ep)
+)
+SELECT ep.episode_id, ep.season, ep.episode, cat.primaryTitle AS title, rt.averageRating, rt.numVotes
+FROM ep JOIN rt ON rt.tconst = ep.episode_id LEFT JOIN cat ON cat.tconst = ep.episode_id
+"""

@@ -65,7 +65,7 @@ def season_summary(
         joined.groupBy(*by)
         .agg(
             F.count(F.lit(1)).alias("episodes"),
-            mean_rounded("averageRating", 3).alias("avg_rating"),
+            mean_rounded("averageRating", 3, floating=True).alias("avg_rating"),
             F.round(median, 3).cast("double").alias("median_rating"),
             F.sum("numVotes").cast("bigint").alias("total_votes"),
         )
@@ -103,7 +103,7 @@ def director_episode_ratings(crew: DataFrame, ratings: DataFrame, names: DataFra
     rated = pairs.join(r, pairs["episode_id"] == r["tconst"], "inner")
     per = rated.groupBy("nconst").agg(
         F.count_distinct("episode_id").alias("episodes"),
-        mean_rounded("averageRating", 3).alias("avg_rating"),
+        mean_rounded("averageRating", 3, floating=True).alias("avg_rating"),
     )
     n = names.select(F.col("nconst").alias("_nconst"), F.col("primaryName").alias("name"))
     return per.join(n, per["nconst"] == n["_nconst"], "left").select("nconst", "name", "episodes", "avg_rating")
