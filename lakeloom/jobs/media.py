@@ -176,7 +176,7 @@ def _duck_works(pages: str, extra: str) -> str:
       SELECT arg_max(struct_pack(id := e.id, format := e.format, average_score := TRY_CAST(e.averageScore AS INTEGER),
                                  popularity := TRY_CAST(e.popularity AS INTEGER),
                                  start_year := TRY_CAST(e.startDate.year AS INTEGER), genres := e.genres,
-                                 episodes := {extra}), coletado_utc) AS w
+                                 episodes := {extra}), struct_pack(at := coletado_utc, row := e)) AS w
       FROM (SELECT unnest(data) AS e, coletado_utc FROM {pages})
       WHERE e.id IS NOT NULL AND TRY_CAST(e.startDate.year AS INTEGER) IS NOT NULL
         AND NOT list_contains(coalesce(e.genres, []), 'Hentai')
@@ -190,8 +190,9 @@ ANIME_WORKS_SQL = _duck_works("anime_pages", "TRY_CAST(e.episodes AS INTEGER)")
 MANGA_WORKS_SQL = _duck_works("manga_pages", "NULL")
 
 LATEST_MANGA_COPY_SQL = """
-SELECT e.id AS id, arg_max(e.popularity, coletado_utc) AS popularity,
-       arg_max(e.averageScore, coletado_utc) AS average_score, max(coletado_utc) AS coletado_utc
+SELECT e.id AS id, arg_max(e.popularity, struct_pack(at := coletado_utc, p := e.popularity, s := e.averageScore)) AS popularity,
+       arg_max(e.averageScore, struct_pack(at := coletado_utc, p := e.popularity, s := e.averageScore)) AS average_score,
+       max(coletado_utc) AS coletado_utc
 FROM (SELECT unnest(data) AS e, coletado_utc FROM manga_pages)
 GROUP BY e.id
 """

@@ -209,7 +209,7 @@ WITH ep AS (
 ), rt AS (
   SELECT tconst, {_duck_double('averageRating')} AS rating, {_duck_int('numVotes')} AS votes FROM title_ratings
 )
-SELECT season, count(*) AS episodes, round(avg(rating), 3) AS avg_rating,
+SELECT season, count(*) AS episodes, CASE WHEN bool_or(isnan(rating)) THEN CAST('NaN' AS DOUBLE) ELSE CAST(round(avg(TRY_CAST(rating AS DECIMAL(30, 10))), 3) AS DOUBLE) END AS avg_rating,
        round(quantile_disc(rating, 0.5), 3) AS median_rating, CAST(sum(votes) AS BIGINT) AS total_votes
 FROM ep JOIN rt ON rt.tconst = ep.episode_id
 GROUP BY season
@@ -221,7 +221,7 @@ WITH ep AS (
 ), rt AS (
   SELECT tconst, {_duck_double('averageRating')} AS rating, {_duck_int('numVotes')} AS votes FROM title_ratings
 )
-SELECT series_id, season, count(*) AS episodes, round(avg(rating), 3) AS avg_rating,
+SELECT series_id, season, count(*) AS episodes, CASE WHEN bool_or(isnan(rating)) THEN CAST('NaN' AS DOUBLE) ELSE CAST(round(avg(TRY_CAST(rating AS DECIMAL(30, 10))), 3) AS DOUBLE) END AS avg_rating,
        round(quantile_disc(rating, 0.5), 3) AS median_rating, CAST(sum(votes) AS BIGINT) AS total_votes
 FROM ep JOIN rt ON rt.tconst = ep.episode_id
 GROUP BY series_id, season

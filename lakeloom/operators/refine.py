@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeloom.functions.casts import lenient_cast
 
@@ -60,8 +61,8 @@ def dedup(
     """One row per key tuple; NULL keys are equal; no keys means no change.
 
     Without ``latest_by`` any whole row survives.  With it, the survivor is
-    a row with the greatest ``latest_by`` (NULL ranks lowest); rows tied on
-    it may survive either way.  Both forms are hash aggregations that
+    a row with the greatest ``latest_by`` (NULL ranks lowest); among rows
+    tied on it the greatest row wins, so reruns keep the same survivor.  Both forms are hash aggregations that
     combine map-side, so a key holding a large share of the rows is reduced
     in every task before the shuffle instead of gathering in one task.
     """
@@ -71,14 +72,26 @@ def dedup(
     if latest_by is None:
         return df.dropDuplicates(keys)
     rest = [c for c in df.columns if c not in keys]
-    rank = F.struct(F.col(latest_by).isNotNull().alias("present"), F.col(latest_by).alias("value"))
-    packed = F.max_by(F.struct(*[F.col(c) for c in rest]), rank).alias("_survivor")
+    row = F.struct(*[F.col(c) for c in rest])
+    tie_break = F.struct(*[F.col(c) for c in rest if _orderable(df.schema[c].dataType)])
+    rank = F.struct(F.col(latest_by).isNotNull().alias("present"), F.col(latest_by).alias("value"), tie_break)
+    packed = F.max_by(row, rank).alias("_survivor")
     out = df.groupBy(*keys).agg(packed)
     return out.select(*[F.col(k) for k in keys], *[F.col(f"_survivor.{c}").alias(c) for c in rest]).select(
         *df.columns
     )
 
 
+def _orderable(kind: T.DataType) -> bool:
+    if isinstance(kind, T.MapType):
+        return False
+    if isinstance(kind, T.ArrayType):
+        return _orderable(kind.elementType)
+    if isinstance(kind, T.StructType):
+        return all(_orderable(f.dataType) for f in kind.fields)
+    return True
+
+
 def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Drop columns whose name matches exactly (case-sensitive); others are ignored."""
     present = [c for c in df.columns if c in set(names)]
