@@ -60,7 +60,8 @@ def _silver_works(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
 
 
 def _gold(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    return build_media(spark, tables_dir, ["bronze", "silver", "gold"]).read("gold", PIPELINE, table)
+    needs = ["anime", "manga", table]
+    return build_media(spark, tables_dir, ["bronze", "silver", "gold"], needs).read("gold", PIPELINE, table)
 
 
 def genre_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,7 +102,8 @@ def silver_crew(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _gold(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    return build_titles(spark, tables_dir, ["bronze", "silver", "gold"]).read("gold", PIPELINE, table)
+    needs = ["episode", "ratings", "basics", table]
+    return build_titles(spark, tables_dir, ["bronze", "silver", "gold"], needs).read("gold", PIPELINE, table)
 
 
 def episode_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -197,11 +197,13 @@ class _Run:
         _apply_settings(views, self.spec.settings)
         gold_lake = Lake(views, self.lake.root, self.lake.fmt)
         for table in self.spec.tables:
-            if table.silver is not None:
+            if table.silver is not None and (self.only is None or gold_lake.exists("silver", self.spec.name, table.name)):
                 gold_lake.read("silver", self.spec.name, table.name).createOrReplaceTempView(table.name)
         for imp in self.spec.imports:
             gold_lake.read(imp.layer, imp.pipeline, imp.table).createOrReplaceTempView(imp.name)
         for g in self.spec.gold:
+            if not self._chosen(g.name):
+                continue
             started = time.perf_counter()
             rows = gold_lake.write(views.sql(g.sql), "gold", self.spec.name, g.name)
             self._written("gold", g.name, rows, started)
@@ -265,7 +267,7 @@ def run(
     store.  Unknown layer names are rejected before any work.  Raises
     :class:`GateFailed` when a gate fails and ``abort_on_fail`` (default:
     the spec's) is set; the records of the run are stored either way.
-    ``tables`` restricts the bronze and silver layers to the named tables.
+    ``tables`` restricts every layer to the named tables (source and gold names).
     """
     chosen = check_layers(layers)
     if not isinstance(lake, Lake):
