@@ -77,10 +77,9 @@ def test_gold_sql_agrees_with_dataframe_marts(spark, small_dir):
 
 
 def test_all_series_contains_the_extracted_series(spark, small_dir):
-    every = all(r for r in [True])
     whole = titles.all_series_season_summary(spark, small_dir).where("series_id = 'tt0000000042'").drop("series_id")
     one = titles.season_summary(spark, small_dir)
-    assert every and _sorted(whole.collect()) == _sorted(one.collect())
+    assert _sorted(whole.collect()) == _sorted(one.collect())
 
 
 def test_rank_listing_positions(spark, small_dir):
