@@ -79,7 +79,7 @@ class ByteEncoder:
             width, joint = overlap, None
             while joint is None and end - width > start:
                 following = end - width
-                stop = min(following + chunk, len(text))
+                stop = min(end + chunk, len(text))
                 right = self._whole(text[following:stop])
                 joint = self._joint(text, start, end, left, following, right)
                 width *= 2

@@ -174,7 +174,7 @@ def join_similar(
             F.col("id").alias(id_col),
             F.coalesce("class_id", "id").alias("class_id"),
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
-            F.coalesce(F.col("holds_first") & F.col("id").eqNullSafe(F.col("class_id")), F.lit(True)).alias("kept"),
+            (F.coalesce("holds_first", F.lit(True)) & F.col("id").eqNullSafe(F.coalesce("class_id", "id"))).alias("kept"),
         )
     )
 
