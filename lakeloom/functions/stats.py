@@ -5,8 +5,8 @@ of a group, taken from the data, never interpolated.  Two flavours:
 
 * :func:`lower_median` uses Spark's mergeable quantile sketch
   (``percentile_approx``, Greenwald-Khanna).  Its rank error is at most
-  ``n / accuracy``, so with the default accuracy of 10,000 it is exact for
-  groups of up to 10,000 values and within ``n/10000`` ranks beyond.  The
+  ``n / accuracy``.  Merging sketches can cost a rank at that limit, so the
+  default accuracy is ten times finer than the wanted ``n/10000``.  The
   sketch is combined map-side, so a hot group never gathers in one task.
 * :func:`exact_lower_median` uses ``percentile_disc``, which keeps a count
   per distinct value of the group: exact, and bounded by the number of
@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10000
+DEFAULT_ACCURACY = 100_000
 
 
 def lower_median(column: str, floating: bool = False, accuracy: int = DEFAULT_ACCURACY) -> Column:
@@ -54,5 +54,8 @@ def mean_rounded(column: str, scale: int, floating: bool = False) -> Column:
     value = F.col(column)
     if not floating:
         return F.round(F.avg(value), scale)
-    exact = F.round(F.avg(value.try_cast("decimal(30,10)")), scale).cast("double")
+    decimal = value.try_cast("decimal(30,10)")
+    # values beyond the decimal range are not left out: the mean of such a group is taken over doubles
+    fits = F.count(decimal) == F.count(value)
+    exact = F.when(fits, F.round(F.avg(decimal), scale).cast("double")).otherwise(F.round(F.avg(value), scale))
     return F.when(F.max(F.isnan(value)), F.lit(float("nan"))).otherwise(exact)

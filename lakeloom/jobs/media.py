@@ -59,9 +59,21 @@ def _silver_works(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
     return lake.read("silver", PIPELINE, "anime"), lake.read("silver", PIPELINE, "manga")
 
 
+GOLD_ORDER = {
+    "genre_stats": ["kind", "works", "genre"],
+    "genre_pair_stats": ["kind", "works", "genre_a", "genre_b"],
+    "decade_stats": ["kind", "decade"],
+    "format_stats": ["kind", "works", "format"],
+    "episode_bucket_stats": ["position"],
+}
+
+
 def _gold(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     needs = ["anime", "manga", table]
-    return build_media(spark, tables_dir, ["bronze", "silver", "gold"], needs).read("gold", PIPELINE, table)
+    stored = build_media(spark, tables_dir, ["bronze", "silver", "gold"], needs).read("gold", PIPELINE, table)
+    # files keep no order, so it is made on return, frequent groups first
+    order = GOLD_ORDER[table]
+    return stored.orderBy(*order, ascending=[name != "works" for name in order])
 
 
 def genre_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,9 +101,13 @@ def silver_crew(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _silver(spark, tables_dir, "crew", ["episode", "crew"])
 
 
+GOLD_ORDER = {"episode_ratings": ["season", "episode"], "season_summary": ["season"]}
+
+
 def _gold(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    needs = ["episode", "ratings", "basics", table]
-    return build_titles(spark, tables_dir, ["bronze", "silver", "gold"], needs).read("gold", PIPELINE, table)
+    needs = ["episode", "ratings", *(["basics"] if table == "episode_ratings" else []), table]
+    stored = build_titles(spark, tables_dir, ["bronze", "silver", "gold"], needs).read("gold", PIPELINE, table)
+    return stored.orderBy(*GOLD_ORDER[table])  # files keep no order, so it is made on return
 
 
 def episode_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ that one aggregate row.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 from numbers import Number
 
@@ -69,7 +70,7 @@ def _bound(value: object, field: T.StructField) -> Column:
         raise CheckError(
             f"bound {value!r} does not match column {field.name!r} of type {field.dataType.simpleString()}"
         )
-    return F.lit(value)
+    return F.lit(value).try_cast(field.dataType) if isinstance(value, str) else F.lit(value)
 
 
 def _plan(df: DataFrame, rule: Mapping, tag: str) -> tuple[dict[str, Column], dict[str, Column]]:
@@ -106,10 +107,12 @@ def _plan(df: DataFrame, rule: Mapping, tag: str) -> tuple[dict[str, Column], di
         agg[f"{tag}_nan"] = F.max(F.isnan(value)) if floating else F.lit(False)
         lo, hi = F.col(f"{tag}_lo"), F.col(f"{tag}_hi")
         ok = hi.isNotNull() & ~F.coalesce(F.col(f"{tag}_nan"), F.lit(False))
-        if rule.get("min") is not None:
-            ok = ok & (lo >= _bound(rule["min"], field))
-        if rule.get("max") is not None:
-            ok = ok & (hi <= _bound(rule["max"], field))
+        for name, value, holds in (("min", lo, operator.ge), ("max", hi, operator.le)):
+            if rule.get(name) is not None:
+                bound = _bound(rule[name], field)
+                ok = ok & holds(value, bound)
+                problem = F.lit(f"bound {rule[name]!r} is no {field.dataType.simpleString()}")
+                out["error"] = F.coalesce(out.get("error", F.lit(None)), F.when(bound.isNull(), problem))
         out["min_value"] = lo.cast("string")
         out["max_value"] = hi.cast("string")
         out["passed"] = F.coalesce(ok, F.lit(False))
@@ -165,7 +168,7 @@ def run_checks(df: DataFrame, rules: Sequence[Mapping], table: str, layer: str)
             if f.name in base:
                 value = base[f.name]
             elif f.name == "error":
-                value = F.lit(error)
+                value = out.get("error", F.lit(error))
             else:
                 value = out.get(f.name, F.lit(None))
             fields.append(value.cast(f.dataType).alias(f.name))

@@ -1,18 +1,17 @@
-"""Queryable run records: layer events and check results, appended per run.
+"""What runs did: one event per table they built and one per check they evaluated.
 
-Two lake tables under ``<lake root>/_runs/``, partitioned by ``run_id`` and
-only ever appended to, so the records of earlier runs stay:
-
-* ``layer_events``  -- one row per lake table a run wrote
-* ``check_results`` -- one row per check a gate evaluated
-
-A run's records are written once at its end, also when a gate or an error
-stopped it; ``run_status`` then reads ``failed`` on all of that run's rows.
+An event is opened before its table is built and closed with the outcome, so a
+table that could not be built leaves a ``failed`` row too, with the reason.
+Events are kept in two folders under ``<lake root>/_runs/``, in a subfolder per
+run: runs that end at the same time never write to one folder.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,24 +19,17 @@ from pyspark.sql import types as T
 
 from lakeloom.operators.checks import RESULT_SCHEMA
 
+_NUMBERS = {"rows": T.LongType(), "seconds": T.DoubleType()}
+
+
+def _fields(*names: str) -> list[T.StructField]:
+    return [T.StructField(name, _NUMBERS.get(name, T.StringType())) for name in names]
+
+
 LAYER_EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField("pipeline", T.StringType()),
-        T.StructField("run_id", T.StringType()),
-        T.StructField("layer", T.StringType()),
-        T.StructField("table_name", T.StringType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("seconds", T.DoubleType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("note", T.StringType()),
-        T.StructField("run_status", T.StringType()),
-    ]
-)
-CHECK_EVENT_SCHEMA = T.StructType(
-    [T.StructField("pipeline", T.StringType()), T.StructField("run_id", T.StringType())]
-    + list(RESULT_SCHEMA.fields)
-    + [T.StructField("run_status", T.StringType())]
+    _fields("pipeline", "run_id", "layer", "table_name", "rows", "seconds", "status", "note", "run_status")
 )
+CHECK_EVENT_SCHEMA = T.StructType([*_fields("pipeline", "run_id"), *RESULT_SCHEMA, *_fields("run_status")])
 
 
 def new_run_id() -> str:
@@ -45,57 +37,67 @@ def new_run_id() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ") + "-" + uuid.uuid4().hex[:6]
 
 
-def records_path(lake_root: str, kind: str) -> str:
+@dataclass
+class TableEvent:
+    """The building of one lake table; the builder sets ``rows``."""
+
+    layer: str
+    table: str
+    rows: int | None = None
+    seconds: float = 0.0
+    status: str = "ok"
+    note: str | None = None
+
+
+class RunLog:
+    """Events of one run, held in memory (a few per table) until :meth:`store`."""
+
+    def __init__(self, pipeline: str, run_id: str):
+        self.run = (pipeline, run_id)
+        self.tables: list[TableEvent] = []
+        self.verdicts: list[tuple] = []
+
+    @contextmanager
+    def building(self, layer: str, table: str):
+        """Time a table's build; an error in it is noted and goes on."""
+        event = TableEvent(layer, table)
+        self.tables.append(event)
+        started = time.perf_counter()
+        try:
+            yield event
+        except BaseException as error:
+            event.status, event.note = "failed", f"{type(error).__name__}: {error}"[:500]
+            raise
+        finally:
+            event.seconds = round(time.perf_counter() - started, 2)
+
+    def store(self, spark: SparkSession, lake_root: str, run_status: str) -> None:
+        tables = [(e.layer, e.table, e.rows, e.seconds, e.status, e.note) for e in self.tables]
+        for kind, events, schema in (
+            ("layer_events", tables, LAYER_EVENT_SCHEMA),
+            ("check_results", self.verdicts, CHECK_EVENT_SCHEMA),
+        ):
+            if events:
+                rows = spark.createDataFrame([(*self.run, *e, run_status) for e in events], schema)
+                rows.drop("run_id").coalesce(1).write.parquet(f"{_folder(lake_root, kind)}/run_id={self.run[1]}")
+
+
+def _folder(lake_root: str, kind: str) -> str:
     return f"{lake_root.rstrip('/')}/_runs/{kind}"
 
 
-class RunRecorder:
-    """Collects one run's events in memory (a few rows per table) and appends them once."""
-
-    def __init__(self, spark: SparkSession, lake_root: str, pipeline: str, run_id: str):
-        self.spark = spark
-        self.lake_root = lake_root
-        self.pipeline = pipeline
-        self.run_id = run_id
-        self.layers: list[tuple] = []
-        self.checks: list[tuple] = []
-
-    def add_layer(
-        self, layer: str, table: str, rows: int, seconds: float, status: str = "ok", note: str | None = None
-    ) -> None:
-        self.layers.append((layer, table, int(rows), round(float(seconds), 2), status, note))
-
-    def add_checks(self, results: list) -> None:
-        """``results``: collected rows of :func:`lakeloom.operators.checks.run_checks`."""
-        self.checks.extend(tuple(r) for r in results)
-
-    def save(self, run_status: str) -> None:
-        if self.layers:
-            rows = [(self.pipeline, self.run_id, *e, run_status) for e in self.layers]
-            self._append(self.spark.createDataFrame(rows, LAYER_EVENT_SCHEMA), "layer_events")
-        if self.checks:
-            rows = [(self.pipeline, self.run_id, *c, run_status) for c in self.checks]
-            self._append(self.spark.createDataFrame(rows, CHECK_EVENT_SCHEMA), "check_results")
-
-    def _append(self, df: DataFrame, kind: str) -> None:
-        df.coalesce(1).write.mode("append").partitionBy("run_id").parquet(records_path(self.lake_root, kind))
-
-
-def _read(spark: SparkSession, lake_root: str, kind: str, schema: T.StructType) -> DataFrame:
-    path = records_path(lake_root, kind)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+def _events(spark: SparkSession, lake_root: str, kind: str, schema: T.StructType) -> DataFrame:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_folder(lake_root, kind))
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).parquet(path)
-    return df.select(*[f.name for f in schema.fields])
+    return spark.read.schema(schema).parquet(folder.toString()).select(*schema.names)
 
 
 def layer_events(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Every stored layer event of the runs under ``lake_root``."""
-    return _read(spark, lake_root, "layer_events", LAYER_EVENT_SCHEMA)
+    """Every stored table event of the runs under ``lake_root``."""
+    return _events(spark, lake_root, "layer_events", LAYER_EVENT_SCHEMA)
 
 
 def check_events(spark: SparkSession, lake_root: str) -> DataFrame:
     """Every stored check result of the runs under ``lake_root``."""
-    return _read(spark, lake_root, "check_results", CHECK_EVENT_SCHEMA)
+    return _events(spark, lake_root, "check_results", CHECK_EVENT_SCHEMA)

@@ -15,9 +15,9 @@ what lets a run rebuild a subset of layers from what is stored.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +27,11 @@ from pyspark.sql import types as T
 from lakeloom.operators.checks import run_checks
 from lakeloom.operators.extract import keep_rows, project, semi_join, split_keys, stamp_audit
 from lakeloom.operators.refine import refine
-from lakeloom.plans.records import RunRecorder, new_run_id
+from lakeloom.plans.records import RunLog, new_run_id
 from lakeloom.plans.spec import LAYERS, RunSpec, TableSpec, check_layers
 from lakeloom.sources.lake import Lake
 from lakeloom.sources.readers import read_source
-from lakeloom.streaming.extract import stream_extract
+from lakeloom.streaming.extract import keys_tag, stream_extract
 
 SourceOverride = Callable[[SparkSession], DataFrame]
 
@@ -109,7 +109,7 @@ class _Run:
         self.gate_enabled = gate
         self.stream_timeout = stream_timeout
         self.result = RunResult(spec.name, run_id)
-        self.recorder = RunRecorder(self.session, lake.root, spec.name, run_id)
+        self.log = RunLog(spec.name, run_id)
         self.rows: dict[tuple[str, str], int] = {}
 
     # -- bronze ----------------------------------------------------------------
@@ -139,14 +139,16 @@ class _Run:
         schema = table.schema
         if schema is None:
             schema = read_source(self.session, path, table.format, table.options).schema
-        keys = self._keys(table) if table.join_filter else None
+        keys = self._keys(table).distinct() if table.join_filter else None
+        # files already read are not read again, so other keys need a table and a checkpoint of their own
+        tag = keys_tag(keys) if keys is not None else ""
         stream_extract(
             self.session,
             path,
             table.format,
             schema,
-            self.lake.stream_path("bronze", self.spec.name, table.name),
-            self.lake.checkpoint_path("bronze", self.spec.name, table.name),
+            self.lake.stream_path("bronze", self.spec.name, table.name, tag),
+            self.lake.checkpoint_path("bronze", self.spec.name, table.name, tag),
             options=table.options,
             predicate=table.filter,
             select=table.select,
@@ -158,6 +160,7 @@ class _Run:
             max_files_per_trigger=table.stream.max_files_per_trigger,
             timeout_seconds=self.stream_timeout,
         )
+        self.lake.mark_current("bronze", self.spec.name, table.name, tag)
         return self.lake.read("bronze", self.spec.name, table.name).count()
 
     def _chosen(self, name: str) -> bool:
@@ -167,30 +170,30 @@ class _Run:
         for table in self.spec.tables:
             if not self._chosen(table.name):
                 continue
-            started = time.perf_counter()
-            if table.stream is not None and table.name not in self.sources:
-                rows = self._stream_table(table)
-            else:
-                df = self._scan(table)
-                if table.filter:
-                    df = keep_rows(df, table.filter)
-                if table.select:
-                    df = project(df, table.select)
-                if table.join_filter:
-                    df = semi_join(df, self._keys(table), table.join_filter.column, "_key")
-                df = stamp_audit(df, table.file, self.ingested_at)
-                rows = self.lake.write(df, "bronze", self.spec.name, table.name)
-            self._written("bronze", table.name, rows, started)
+            with self._building("bronze", table.name) as event:
+                if table.stream is not None and table.name not in self.sources:
+                    event.rows = self._stream_table(table)
+                else:
+                    event.rows = self.lake.write(self._extracted(table), "bronze", self.spec.name, table.name)
+
+    def _extracted(self, table: TableSpec) -> DataFrame:
+        df = self._scan(table)
+        if table.filter:
+            df = keep_rows(df, table.filter)
+        if table.select:
+            df = project(df, table.select)
+        if table.join_filter:
+            df = semi_join(df, self._keys(table), table.join_filter.column, "_key")
+        return stamp_audit(df, table.file, self.ingested_at)
 
     # -- silver and gold -------------------------------------------------------
     def silver(self) -> None:
         for table in self.spec.tables:
             if table.silver is None or not self._chosen(table.name):
                 continue
-            started = time.perf_counter()
-            df = refine(self.lake.read("bronze", self.spec.name, table.name), table.silver)
-            rows = self.lake.write(df, "silver", self.spec.name, table.name)
-            self._written("silver", table.name, rows, started)
+            with self._building("silver", table.name) as event:
+                df = refine(self.lake.read("bronze", self.spec.name, table.name), table.silver)
+                event.rows = self.lake.write(df, "silver", self.spec.name, table.name)
 
     def gold(self) -> None:
         views = self.session.newSession()
@@ -201,16 +204,21 @@ class _Run:
                 gold_lake.read("silver", self.spec.name, table.name).createOrReplaceTempView(table.name)
         for imp in self.spec.imports:
             gold_lake.read(imp.layer, imp.pipeline, imp.table).createOrReplaceTempView(imp.name)
+        stored = {t.name for t in views.catalog.listTables()}
+        for view in self.spec.views:
+            if self.only is None or stored.issuperset(view.reads):
+                views.sql(view.sql).createOrReplaceTempView(view.name)
         for g in self.spec.gold:
             if not self._chosen(g.name):
                 continue
-            started = time.perf_counter()
-            rows = gold_lake.write(views.sql(g.sql), "gold", self.spec.name, g.name)
-            self._written("gold", g.name, rows, started)
+            with self._building("gold", g.name) as event:
+                event.rows = gold_lake.write(views.sql(g.sql), "gold", self.spec.name, g.name)
 
-    def _written(self, layer: str, table: str, rows: int, started: float) -> None:
-        self.rows[(layer, table)] = rows
-        self.recorder.add_layer(layer, table, rows, time.perf_counter() - started)
+    @contextmanager
+    def _building(self, layer: str, table: str):
+        with self.log.building(layer, table) as event:
+            yield event
+        self.rows[(layer, table)] = event.rows
 
     # -- gates -----------------------------------------------------------------
     def gate(self, layer: str) -> list[tuple[str, int, str]]:
@@ -222,7 +230,7 @@ class _Run:
             passed = None
             if rules:
                 results = run_checks(self.lake.read(layer, self.spec.name, table), rules, table, layer).collect()
-                self.recorder.add_checks(results)
+                self.log.verdicts.extend(tuple(r) for r in results)
                 self.result.checks.extend(results)
                 passed = all(r["passed"] for r in results)
                 failures.extend((table, r["position"], r["rule"]) for r in results if not r["passed"])
@@ -242,7 +250,7 @@ class _Run:
             self.result.status = "failed"
             raise
         finally:
-            self.recorder.save(self.result.status)
+            self.log.store(self.session, self.lake.root, self.result.status)
 
 
 def run(

@@ -22,6 +22,8 @@ A spec is a mapping (usually YAML) with these keys::
           keys: [{table: episode, column: tconst}]
         stream: {max_files_per_trigger: 4, drop_repeats: true}   # extract as a restartable stream
         silver: {explode, select, rename, casts, where, dedup, drop}
+    views:                          # named queries that gold SQL can read; nothing is stored
+      - {name: rated, reads: [episode, ratings], sql: "SELECT ..."}
     gold:
       - {name: genre_stats, sql: "SELECT ..."}
     checks:
@@ -45,7 +47,7 @@ from lakeloom.sources.readers import FORMATS
 
 LAYERS = ("bronze", "silver", "gold")
 _TABLE_KEYS = {"name", "file", "format", "options", "schema", "filter", "select", "join_filter", "silver", "stream"}
-_TOP_KEYS = {"pipeline", "description", "source_base", "spark", "quality", "imports", "tables", "gold", "checks"}
+_TOP_KEYS = {"pipeline", "description", "source_base", "spark", "quality", "imports", "tables", "views", "gold", "checks"}
 _RULE_NEEDS = {
     "not_empty": (),
     "not_null": ("column",),
@@ -101,6 +103,15 @@ class TableSpec:
     stream: StreamSettings | None = None
 
 
+@dataclass(frozen=True)
+class ViewSpec:
+    """A query over silver tables (those in ``reads``) that gold queries can read by name."""
+
+    name: str
+    sql: str
+    reads: tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class GoldSpec:
     name: str
@@ -131,6 +142,7 @@ class RunSpec:
     abort_on_fail: bool = True
     tables: tuple[TableSpec, ...] = ()
     gold: tuple[GoldSpec, ...] = ()
+    views: tuple[ViewSpec, ...] = ()
     checks: tuple[CheckBlock, ...] = ()
     imports: tuple[ImportSpec, ...] = ()
 
@@ -226,6 +238,7 @@ def _build(raw: Mapping, default_name: str | None) -> RunSpec:
         abort_on_fail=bool((raw.get("quality") or {}).get("abort_on_fail", True)),
         tables=tuple(tables),
         gold=tuple(GoldSpec(g["name"], g["sql"]) for g in raw.get("gold") or []),
+        views=tuple(ViewSpec(v["name"], v["sql"], tuple(v["reads"])) for v in raw.get("views") or []),
         checks=tuple(
             CheckBlock(c["layer"], c["table"], tuple(c.get("checks") or ())) for c in raw.get("checks") or []
         ),
@@ -287,6 +300,9 @@ def validate_spec(raw: Mapping, default_name: str | None = None) -> list[tuple[s
             seen.append(name)
     if not seen:
         problems.append(("tables", "no tables declared"))
+    for i, v in enumerate(raw.get("views") or []):
+        if not (isinstance(v, Mapping) and v.get("name") and v.get("sql") and v.get("reads")):
+            problems.append((f"views[{i}]", "needs name, sql and reads"))
     gold_names: list[str] = []
     for i, g in enumerate(raw.get("gold") or []):
         if not isinstance(g, Mapping) or not g.get("name") or not g.get("sql"):

@@ -11,7 +11,8 @@ the storage.
 
 A table written by a streaming job lives in ``<table>/stream/``: Spark's
 file sink commits each micro-batch to its own log there, and batch readers
-of that folder see exactly the committed files.
+of that folder see exactly the committed files.  ``mark_current`` notes when
+such a folder became the table's contents, so a later write replaces it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _STREAM = "stream"
+_MARK = "_current-"
 
 
 class TableNotFound(LookupError):
@@ -40,13 +42,19 @@ class Lake:
     def table_path(self, layer: str, pipeline: str, table: str) -> str:
         return f"{self.root}/{layer}/{pipeline}/{table}"
 
-    def stream_path(self, layer: str, pipeline: str, table: str) -> str:
-        """Folder of a table that a streaming job appends to."""
-        return f"{self.table_path(layer, pipeline, table)}/{_STREAM}"
+    def stream_path(self, layer: str, pipeline: str, table: str, tag: str = "") -> str:
+        """Folder of a table that a streaming job appends to; another ``tag`` starts the table afresh."""
+        return f"{self.table_path(layer, pipeline, table)}/{_STREAM}{tag}"
 
-    def checkpoint_path(self, layer: str, pipeline: str, table: str) -> str:
+    def checkpoint_path(self, layer: str, pipeline: str, table: str, tag: str = "") -> str:
         """Checkpoint folder of the streaming job that feeds a table."""
-        return f"{self.root}/_checkpoints/{layer}/{pipeline}/{table}"
+        return f"{self.root}/_checkpoints/{layer}/{pipeline}/{table}{tag and '-'}{tag}"
+
+    def mark_current(self, layer: str, pipeline: str, table: str, tag: str = "") -> None:
+        """Make a streamed folder the table's current contents, until the next write or mark."""
+        fs, _, jvm = self._fs(self.root)
+        name = f"{_MARK}{time.time_ns():020d}-{_STREAM}{tag}"
+        fs.create(jvm.org.apache.hadoop.fs.Path(self.table_path(layer, pipeline, table), name)).close()
 
     # -- file system -----------------------------------------------------------
     def _fs(self, path: str):
@@ -59,21 +67,20 @@ class Lake:
         fs, hpath, jvm = self._fs(self.table_path(layer, pipeline, table))
         if not fs.exists(hpath):
             return None
-        newest = None
+        def holds(folder, *marks: str) -> bool:
+            return any(fs.exists(jvm.org.apache.hadoop.fs.Path(folder, mark)) for mark in marks)
+
+        found: list[tuple[str, str]] = []  # (time of the commit, path)
         for status in fs.listStatus(hpath):
-            if not status.isDirectory():
-                continue
-            name = status.getPath().getName()
-            if name == _STREAM:
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_spark_metadata")):
-                    return status.getPath().toString()
-                continue
-            if name.startswith("v") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            ):
-                if newest is None or name > newest[0]:
-                    newest = (name, status.getPath().toString())
-        return newest[1] if newest else None
+            path, name = status.getPath(), status.getPath().getName()
+            if name.startswith(_MARK):
+                at, folder = name.removeprefix(_MARK).split("-", 1)
+                found.append((at, f"{hpath}/{folder}"))
+            elif name.startswith(_STREAM) and holds(path, "_spark_metadata"):
+                found.append(("", path.toString()))  # streamed but never marked: older than any write
+            elif name.startswith("v") and holds(path, "_SUCCESS", "_delta_log"):
+                found.append((name[1:], path.toString()))
+        return max(found)[1] if found else None
 
     # -- reads and writes ------------------------------------------------------
     def exists(self, layer: str, pipeline: str, table: str) -> bool:

@@ -38,6 +38,8 @@ FORMATS: dict[str, tuple[str, dict[str, str]]] = {
             "escape": '"',
             "inferSchema": "false",
             "encoding": "UTF-8",
+            # no text is this, so an empty string stays one and only an empty field is NULL
+            "nullValue": "\u0001",
         },
     ),
     "csv": ("csv", {"header": "true", "inferSchema": "false"}),

@@ -5,12 +5,36 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from lakeloom.operators.extract import project, semi_join, stamp_audit
 from lakeloom.sources.readers import stream_source
 
 
+class StreamUnfinished(RuntimeError):
+    """A stream was stopped by its time limit; a rerun resumes with the files not yet read."""
+
+
+def finish(query: StreamingQuery, timeout_seconds: float | None, what: str) -> None:
+    """Wait until a stream has read all its input; an error if it failed or ran out of time."""
+    done = query.awaitTermination(timeout_seconds) if timeout_seconds is not None else query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"{what} failed: {query.exception()}")
+    if done is False:
+        query.stop()
+        raise StreamUnfinished(f"{what} was not finished after {timeout_seconds} s")
+
+
+def keys_tag(keys: DataFrame) -> str:
+    """A short name for a set of distinct keys, another one whenever the set changes."""
+    column = keys.columns[0]
+    total = F.sum(F.xxhash64(column).cast("decimal(38,0)"))
+    count, value = keys.where(F.col(column).isNotNull()).agg(F.count("*"), total).first()
+    return f"{count:x}{int(value or 0) % (1 << 64):016x}"
+
+
 def stream_extract(
     spark: SparkSession,
     source: str,
@@ -59,8 +83,4 @@ def stream_extract(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_seconds)
-    if query.isActive:
-        query.stop()
-    if query.exception() is not None:
-        raise RuntimeError(f"stream into {sink} failed: {query.exception()}")
+    finish(query, timeout_seconds, f"stream into {sink}")

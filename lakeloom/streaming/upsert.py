@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from lakeloom.operators.changes import merge_latest
 from lakeloom.operators.refine import dedup
 from lakeloom.sources.lake import Lake
+from lakeloom.streaming.extract import finish
 
 
 def stream_upsert(
@@ -48,8 +49,4 @@ def stream_upsert(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_seconds)
-    if query.isActive:
-        query.stop()
-    if query.exception() is not None:
-        raise RuntimeError(f"upsert stream into {layer}.{pipeline}.{table} failed: {query.exception()}")
+    finish(query, timeout_seconds, f"upsert stream into {layer}.{pipeline}.{table}")
