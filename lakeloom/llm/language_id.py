@@ -7,7 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.llm.common import read_table
@@ -68,26 +68,30 @@ class LanguageModel:
 def fit_languages(
     docs: DataFrame,
     max_per_language: int = 10_000,
+    max_languages: int = 500,
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModel:
-    """Learn from at most ``max_per_language`` documents of each language, chosen by a hash of id and length.
+    """Learn from about ``max_per_language`` documents of each of the ``max_languages`` most frequent languages.
+
+    Documents are chosen by a hash of id and length; a language with fewer is learnt from all of them.
 
     Rows without text or language are left out.  Without any usable row the
     model knows no language and answers ``und``.
     """
     usable = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    choice = F.xxhash64(id_col, F.length(text_col))
-    first = Window.partitionBy("_lang").orderBy("_choice")
-    picked = (
-        usable.select(F.col(lang_col).alias("_lang"), choice.alias("_choice"))
-        .withColumn("_place", F.row_number().over(first))
-        .where(F.col("_place") <= max_per_language)
-        .groupBy("_lang")
-        .agg(F.max("_choice").alias("_last"))
+    # one row per language, so the table is small whatever the input
+    sizes = (
+        usable.groupBy(F.col(lang_col).alias("_lang"))
+        .agg(F.count("*").alias("_docs"))
+        .orderBy(F.desc("_docs"), "_lang")
+        .limit(max_languages)
+    )
+    choice = F.pmod(F.xxhash64(id_col, F.length(text_col)), F.lit(1 << 30)) / (1 << 30)
+    sample = usable.select(F.col(lang_col).alias("_lang"), choice.alias("_choice"), text_col).join(
+        F.broadcast(sizes), "_lang"
     )
-    sample = usable.select(F.col(lang_col).alias("_lang"), choice.alias("_choice"), text_col).join(picked, "_lang")
 
     def count(batches):
         totals: dict[str, np.ndarray] = {}
@@ -102,7 +106,7 @@ def fit_languages(
             )
 
     counted = (
-        sample.where(F.col("_choice") <= F.col("_last"))
+        sample.where(F.col("_choice") * F.col("_docs") < max_per_language)
         .select("_lang", text_col)
         .mapInArrow(count, "lang string, bucket long, n long")
         .groupBy("lang", "bucket")
