@@ -9,8 +9,10 @@ of a group, taken from the data, never interpolated.  Two flavours:
   default accuracy is ten times finer than the wanted ``n/10000``.  The
   sketch is combined map-side, so a hot group never gathers in one task.
 * :func:`exact_lower_median` uses ``percentile_disc``, which keeps a count
-  per distinct value of the group: exact, and bounded by the number of
-  distinct values rather than rows.
+  per distinct value of the group in memory: exact, for columns with few
+  distinct values such as ratings.
+* :func:`exact_medians` does the same for columns with any number of
+  distinct values: their counts are sorted and can spill to disk.
 
 NaN ranks above every number, as in Spark's ordering.  The sketch compares
 raw doubles and misplaces NaN, so floating inputs are mapped to +infinity
@@ -19,7 +21,9 @@ for the sketch and mapped back afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 100_000
@@ -43,6 +47,20 @@ def exact_lower_median(column: str) -> Column:
     return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{column}`)")
 
 
+def exact_medians(rows: DataFrame, by: Sequence[str], column: str, name: str) -> DataFrame:
+    """Exact lower median of ``column`` per group of ``by``, as the double ``name``.
+
+    Rows are reduced to a count per value before the shuffle.  A group without
+    a non-NULL value has no row.
+    """
+    counts = rows.where(F.col(column).isNotNull()).groupBy(*by, column).agg(F.count("*").alias("_count"))
+    group = Window.partitionBy(*by)
+    up_to = F.sum("_count").over(group.orderBy(column).rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counts.select(*by, column, up_to.alias("_up_to"), F.sum("_count").over(group).alias("_all"))
+    upper = ranked.where(F.col("_up_to") * 2 >= F.col("_all"))
+    return upper.groupBy(*by).agg(F.min(column).cast("double").alias(name))
+
+
 def mean_rounded(column: str, scale: int, floating: bool = False) -> Column:
     """Mean of the non-NULL values, rounded half away from zero.
 

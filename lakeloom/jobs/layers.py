@@ -25,9 +25,10 @@ def _layer_rows(spark: SparkSession, lake_root: str, run_id: str, layer: str) ->
 
 
 def bronze_pages_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Media pages as bronze stores them: every page column plus audit columns."""
+    """Anime pages as bronze stores them: every page column plus audit columns."""
     lake = fresh_lake(spark, "media")
-    run(spark, load_spec("media"), lake, layers=["bronze"], sources=parquet_sources(tables_dir, MEDIA_SOURCES))
+    sources = parquet_sources(tables_dir, MEDIA_SOURCES)
+    run(spark, load_spec("media"), lake, layers=["bronze"], sources=sources, tables=["anime"], gate=False)
     return lake.read("bronze", "media", "anime")
 
 

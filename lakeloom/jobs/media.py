@@ -104,7 +104,7 @@ def episode_bucket_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def genre_stats_exact_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Genre statistics with exact lower medians (as doubles)."""
     anime, manga = _silver_works(spark, tables_dir)
-    return marts.genre_stats(marts.works(anime, manga), exact=True)
+    return marts.genre_stats_exact(marts.works(anime, manga))
 
 
 def episode_bucket_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,3 +237,32 @@ SELECT id, episodes,
        CAST(floor(start_year / 10) * 10 AS INTEGER) AS decade
 FROM ({ANIME_WORKS_SQL}) a
 """
+
+GENRE_PAIR_STATS_SQL = f"""
+SELECT kind, genre_a, genre_b, count(*) AS works, quantile_disc(average_score, 0.5) AS median_score
+FROM ({WORKS_TAGGED_SQL}) w, unnest(w.genres) AS a(genre_a), unnest(w.genres) AS b(genre_b)
+WHERE genre_a < genre_b
+GROUP BY ALL
+"""
+
+DECADE_STATS_SQL = f"""
+SELECT kind, CAST(floor(start_year / 10) * 10 AS INTEGER) AS decade, count(*) AS works,
+       round(avg(average_score), 2) AS avg_score, quantile_disc(average_score, 0.5) AS median_score,
+       quantile_disc(popularity, 0.5) AS median_popularity
+FROM ({WORKS_TAGGED_SQL}) w
+GROUP BY ALL
+"""
+
+FORMAT_STATS_SQL = f"""
+SELECT kind, format, count(*) AS works, round(avg(average_score), 2) AS avg_score,
+       quantile_disc(average_score, 0.5) AS median_score
+FROM ({WORKS_TAGGED_SQL}) w
+GROUP BY ALL
+"""
+
+EPISODE_BUCKET_STATS_SQL = f"""
+SELECT bucket, list_position(['1', '2-12', '13-24', '25-52', '53+', 'unknown'], bucket) AS position, count(*) AS works,
+       round(avg(average_score), 2) AS avg_score, quantile_disc(average_score, 0.5) AS median_score
+FROM ({EPISODE_BUCKET_LABELS_SQL}) l JOIN ({ANIME_WORKS_SQL}) a USING (id)
+GROUP BY ALL
+"""

@@ -2,9 +2,8 @@
 
 Each mart takes silver DataFrames and returns a DataFrame sorted the way
 the report reads.  A stored copy promises no order; where the position
-matters it is an explicit column.  The same marts are declared as SQL in
-the shipped run specs; these functions are the building blocks for callers
-that work with DataFrames directly.
+matters it is an explicit column.  The summaries of media works by genre
+pair, decade, format and length are declared as SQL in the shipped spec.
 
 Scale notes: every aggregate here is mergeable (counts, sums, averages,
 quantile sketches, per-value counts for exact medians), so groups that
@@ -21,8 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.functions.buckets import label_position, label_ranges
-from lakeloom.functions.stats import exact_lower_median, lower_median, mean_rounded
+from lakeloom.functions.buckets import label_ranges
+from lakeloom.functions.stats import exact_lower_median, exact_medians, lower_median, mean_rounded
 from lakeloom.operators.ordering import with_position
 from lakeloom.operators.tags import explode_tags, tag_pairs, union_tagged
 
@@ -33,7 +32,6 @@ POPULAR_AT = 1000  # popularity from which a work counts as popular
 EPISODE_BUCKETS = [("1", 1, 1), ("2-12", 2, 12), ("13-24", 13, 24), ("25-52", 25, 52)]
 EPISODE_BUCKET_OTHER = "53+"
 EPISODE_BUCKET_MISSING = "unknown"
-EPISODE_BUCKET_ORDER = ["1", "2-12", "13-24", "25-52", "53+", "unknown"]
 
 
 # -- title catalog -------------------------------------------------------------
@@ -132,35 +130,21 @@ def work_genre_pairs(stacked: DataFrame) -> DataFrame:
     )
 
 
-def _medians(columns: Sequence[str], exact: bool) -> dict[str, object]:
-    return {c: (exact_lower_median(c) if exact else lower_median(c)) for c in columns}
-
-
-def genre_stats(stacked: DataFrame, exact: bool = False) -> DataFrame:
-    """Per kind and genre: works, mean and median score, median popularity, popular works."""
+def genre_stats_exact(stacked: DataFrame) -> DataFrame:
+    """Per kind and genre: works, mean score, popular works, and exact medians of score and popularity."""
     rows = explode_tags(stacked, "genres", "genre", ["kind", "average_score", "popularity"])
-    med = _medians(["average_score", "popularity"], exact)
-    return (
-        rows.groupBy("kind", "genre")
-        .agg(
-            F.count(F.lit(1)).alias("works"),
-            mean_rounded("average_score", 2).alias("avg_score"),
-            med["average_score"].alias("median_score"),
-            med["popularity"].alias("median_popularity"),
-            F.count_if(F.col("popularity") >= POPULAR_AT).alias("popular_works"),
-        )
-        .orderBy("kind", F.col("works").desc(), "genre")
-    )
-
-
-def genre_pair_stats(stacked: DataFrame) -> DataFrame:
-    """Per kind and genre pair: works holding both and their median score."""
-    pairs = tag_pairs(stacked, "genres", ["kind", "average_score"], "genre_a", "genre_b")
-    return (
-        pairs.groupBy("kind", "genre_a", "genre_b")
-        .agg(F.count(F.lit(1)).alias("works"), lower_median("average_score").alias("median_score"))
-        .orderBy("kind", F.col("works").desc(), "genre_a", "genre_b")
+    found = rows.groupBy("kind", "genre").agg(
+        F.count(F.lit(1)).alias("works"),
+        mean_rounded("average_score", 2).alias("avg_score"),
+        F.count_if(F.col("popularity") >= POPULAR_AT).alias("popular_works"),
     )
+    for column, name in (("average_score", "median_score"), ("popularity", "median_popularity")):
+        middle = exact_medians(rows, ["kind", "genre"], column, name).alias("m")
+        same = F.col("f.kind").eqNullSafe(F.col("m.kind")) & F.col("f.genre").eqNullSafe(F.col("m.genre"))
+        found = found.alias("f").join(middle, same, "left").select("f.*", f"m.{name}")
+    return found.select(
+        "kind", "genre", "works", "avg_score", "median_score", "median_popularity", "popular_works"
+    ).orderBy("kind", F.col("works").desc(), "genre")
 
 
 def decade_of(column: str) -> object:
@@ -168,34 +152,6 @@ def decade_of(column: str) -> object:
     return (F.floor(F.col(column) / 10) * 10).cast("int")
 
 
-def decade_stats(stacked: DataFrame) -> DataFrame:
-    """Per kind and start decade: works, mean and median score, median popularity."""
-    return (
-        stacked.withColumn("decade", decade_of("start_year"))
-        .groupBy("kind", "decade")
-        .agg(
-            F.count(F.lit(1)).alias("works"),
-            mean_rounded("average_score", 2).alias("avg_score"),
-            lower_median("average_score").alias("median_score"),
-            lower_median("popularity").alias("median_popularity"),
-        )
-        .orderBy("kind", F.col("decade").asc_nulls_first())
-    )
-
-
-def format_stats(stacked: DataFrame) -> DataFrame:
-    """Per kind and format (NULL its own group): works, mean and median score."""
-    return (
-        stacked.groupBy("kind", "format")
-        .agg(
-            F.count(F.lit(1)).alias("works"),
-            mean_rounded("average_score", 2).alias("avg_score"),
-            lower_median("average_score").alias("median_score"),
-        )
-        .orderBy("kind", F.col("works").desc(), F.col("format").asc_nulls_first())
-    )
-
-
 def episode_bucket(column: str = "episodes") -> object:
     """Bucket label of an episode count; NULL is ``unknown``, 0 and negatives ``53+``."""
     return label_ranges(column, EPISODE_BUCKETS, EPISODE_BUCKET_OTHER, EPISODE_BUCKET_MISSING)
@@ -206,19 +162,3 @@ def episode_bucket_labels(anime: DataFrame) -> DataFrame:
     return anime.select(
         "id", "episodes", episode_bucket().alias("bucket"), decade_of("start_year").alias("decade")
     )
-
-
-def episode_bucket_stats(anime: DataFrame) -> DataFrame:
-    """Per episode bucket: works, mean and median score, in the declared bucket order."""
-    return (
-        anime.withColumn("bucket", episode_bucket())
-        .groupBy("bucket")
-        .agg(
-            F.count(F.lit(1)).alias("works"),
-            mean_rounded("average_score", 2).alias("avg_score"),
-            lower_median("average_score").alias("median_score"),
-        )
-        .withColumn("position", label_position("bucket", EPISODE_BUCKET_ORDER))
-        .select("bucket", "position", "works", "avg_score", "median_score")
-        .orderBy("position")
-    )

@@ -3,7 +3,7 @@ import math
 from pyspark.sql import functions as F
 
 from lakeloom.functions.casts import lenient_cast
-from lakeloom.functions.stats import exact_lower_median, lower_median, mean_rounded
+from lakeloom.functions.stats import exact_lower_median, exact_medians, lower_median, mean_rounded
 from lakeloom.plans.marts import episode_bucket
 
 
@@ -54,3 +54,9 @@ def test_episode_buckets_every_boundary(spark):
     df = spark.createDataFrame([(v,) for v in values], "episodes int")
     got = [r[0] for r in df.select(episode_bucket()).collect()]
     assert got == ["unknown", "53+", "1", "2-12", "2-12", "13-24", "13-24", "25-52", "25-52", "53+", "53+"]
+
+
+def test_exact_medians_per_group(spark):
+    rows = [("a", v) for v in (5, 1, 1, 9)] + [(None, 3), (None, None), ("c", None)] + [("d", v) for v in range(9000)]
+    df = spark.createDataFrame(rows, "g string, x int")
+    assert {tuple(r) for r in exact_medians(df, ["g"], "x", "m").collect()} == {("a", 1.0), (None, 3.0), ("d", 4499.0)}

@@ -6,7 +6,6 @@ import duckdb
 import pytest
 
 from lakeloom.jobs import lake, media, quality, titles
-from lakeloom.plans import marts
 
 TABLES = ["title_episode", "title_basics", "title_ratings", "title_crew", "title_principals", "name_basics",
           "anime_pages", "manga_pages"]
@@ -28,6 +27,11 @@ CASES = [
     (media.works_union_tagged, media.WORKS_TAGGED_SQL),
     (media.work_genre_rows, media.WORK_GENRE_ROWS_SQL),
     (media.genre_stats_exact_median, media.GENRE_STATS_EXACT_SQL),
+    (media.genre_stats, media.GENRE_STATS_EXACT_SQL),
+    (media.genre_pair_stats, media.GENRE_PAIR_STATS_SQL),
+    (media.decade_stats, media.DECADE_STATS_SQL),
+    (media.format_stats, media.FORMAT_STATS_SQL),
+    (media.episode_bucket_stats, media.EPISODE_BUCKET_STATS_SQL),
     (media.episode_bucket_labels, media.EPISODE_BUCKET_LABELS_SQL),
 ]
 
@@ -61,21 +65,6 @@ def test_job_matches_reference(spark, scale, job, sql):
     assert _sorted(job(spark, folder).collect()) == _sorted(con.execute(sql).fetchall())
 
 
-def test_gold_sql_agrees_with_dataframe_marts(spark, small_dir):
-    lake_ = media.build_media(spark, small_dir, ["bronze", "silver", "gold"])
-    anime, manga = lake_.read("silver", "media", "anime"), lake_.read("silver", "media", "manga")
-    stacked = marts.works(anime, manga)
-    pairs = {
-        "genre_stats": marts.genre_stats(stacked),
-        "genre_pair_stats": marts.genre_pair_stats(stacked),
-        "decade_stats": marts.decade_stats(stacked),
-        "format_stats": marts.format_stats(stacked),
-        "episode_bucket_stats": marts.episode_bucket_stats(anime),
-    }
-    for name, frame in pairs.items():
-        assert _sorted(frame.collect()) == _sorted(lake_.read("gold", "media", name).collect()), name
-
-
 def test_all_series_contains_the_extracted_series(spark, small_dir):
     whole = titles.all_series_season_summary(spark, small_dir).where("series_id = 'tt0000000042'").drop("series_id")
     one = titles.season_summary(spark, small_dir)
