@@ -33,8 +33,12 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def within_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    return _only(docs, apply_rules(docs, fit_rules(docs, read_table(spark, tables_dir, "labels"))))
+    """Drop documents that the quality rules reject.
+
+    The rules learn from all labelled documents, since few bad ones are left by now.
+    """
+    known = read_table(spark, tables_dir, "documents")
+    return _only(docs, apply_rules(docs, fit_rules(known, read_table(spark, tables_dir, "labels"))))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
