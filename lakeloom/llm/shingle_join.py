@@ -1,11 +1,10 @@
-"""Near-duplicate documents: a Jaccard join on word shingles through a MinHash forest.
-
-Every distinct shingle set has a MinHash signature, cut into trees.  In each
-tree the signatures form a trie; documents under one trie node agree in the
-values down to it.  The join starts from full branches and shortens the matched
-prefix until pairs at the wanted similarity meet in some tree with the wanted
-recall.  Documents that meet, directly or through others, are a candidate
-group, inside which every pair is compared exactly.
+"""Near-duplicate documents: a Jaccard join on word shingles through banded MinHash signatures.
+
+Every distinct shingle set has a MinHash signature, cut into bands (``TREES``
+of them).  All bands have the same length: the longest at which pairs at the
+wanted similarity agree in some band with the wanted recall.  Documents that
+agree in a band, directly or through others, are a candidate group, inside
+which every pair is compared exactly.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ _FACTORS = np.random.default_rng(5).integers(0, 1 << 31, TREES * BRANCH, dtype=n
 
 
 def prefix_length(min_similarity: float, recall: float) -> int:
-    """The longest prefix at which two documents of ``min_similarity`` meet in some tree with ``recall``."""
+    """The longest band with which two documents of ``min_similarity`` agree somewhere with ``recall``."""
     length = BRANCH
     while length > 1 and 1 - (1 - min_similarity**length) ** TREES < recall:
         length -= 1
@@ -147,7 +146,7 @@ def join_similar(
         ),
         "shingle-sets",
     )
-    # documents under one trie node are tied to the smallest of them
+    # documents that agree in a band are tied to the smallest of them
     under = unique.select("key", F.posexplode("nodes").alias("tree", "node"))
     heads = under.groupBy("tree", "node").agg(F.min("key").alias("head"), F.count("*").alias("n")).where("n > 1")
     candidates = connected_components(under.join(heads, ["tree", "node"]).select("key", "head"))
