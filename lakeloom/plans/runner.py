@@ -16,9 +16,10 @@ what lets a run rebuild a subset of layers from what is stored.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from lakeloom.plans.records import RunLog, new_run_id
 from lakeloom.plans.spec import LAYERS, RunSpec, TableSpec, check_layers
 from lakeloom.sources.lake import Lake
 from lakeloom.sources.readers import read_source
-from lakeloom.streaming.extract import keys_tag, stream_extract
+from lakeloom.streaming.extract import definition_tag, keys_tag, stream_extract
 
 SourceOverride = Callable[[SparkSession], DataFrame]
 
@@ -82,6 +83,10 @@ def _source_path(spec: RunSpec, table: TableSpec, source_base: str | None) -> st
     return f"{base.rstrip('/')}/{table.file}"
 
 
+def _all_keys(streams: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [keys for _, keys in streams])
+
+
 class _Run:
     def __init__(
         self,
@@ -135,34 +140,71 @@ class _Run:
         )
 
     def _stream_table(self, table: TableSpec) -> int:
+        """Bring a streamed table up to date, old rows of newly wanted keys included.
+
+        Files already read are not read again.  So another definition (source,
+        filter, projection ...) starts the table afresh, and keys that are added
+        get a stream of their own, which reads the old files for them alone.  The
+        streams of a table are numbered; each keeps the keys it was started with.
+        Keys that are no longer wanted start the table afresh, too.
+        """
         path = _source_path(self.spec, table, self.source_base)
         schema = table.schema
         if schema is None:
             schema = read_source(self.session, path, table.format, table.options).schema
-        keys = self._keys(table).distinct() if table.join_filter else None
-        # files already read are not read again, so other keys need a table and a checkpoint of their own
-        tag = keys_tag(keys) if keys is not None else ""
-        stream_extract(
-            self.session,
-            path,
-            table.format,
-            schema,
-            self.lake.stream_path("bronze", self.spec.name, table.name, tag),
-            self.lake.checkpoint_path("bronze", self.spec.name, table.name, tag),
-            options=table.options,
-            predicate=table.filter,
-            select=table.select,
-            keys=keys,
-            column=table.join_filter.column if table.join_filter else None,
-            key_column="_key",
-            drop_repeats=table.stream.drop_repeats,
-            source_file=table.file,
-            max_files_per_trigger=table.stream.max_files_per_trigger,
-            timeout_seconds=self.stream_timeout,
+        join = table.join_filter
+        tag = definition_tag(
+            path, table.format, sorted(table.options.items()), str(schema), table.filter, table.select,
+            join and join.column, table.stream.drop_repeats,
         )
-        self.lake.mark_current("bronze", self.spec.name, table.name, tag)
+        if join is None:
+            streams = [(f"{tag}-k1", None)]
+        else:
+            streams = self._keyed_streams(table.name, tag, self._keys(table).where("_key is not null").distinct())
+        for name, keys in streams:
+            stream_extract(
+                self.session,
+                path,
+                table.format,
+                schema,
+                self.lake.stream_path("bronze", self.spec.name, table.name, name),
+                self.lake.checkpoint_path("bronze", self.spec.name, table.name, name),
+                options=table.options,
+                predicate=table.filter,
+                select=table.select,
+                keys=keys,
+                column=join.column if join else None,
+                key_column="_key",
+                drop_repeats=table.stream.drop_repeats,
+                source_file=table.file,
+                max_files_per_trigger=table.stream.max_files_per_trigger,
+                timeout_seconds=self.stream_timeout,
+            )
+        self.lake.mark_current("bronze", self.spec.name, table.name, f"stream{streams[-1][0]}")
         return self.lake.read("bronze", self.spec.name, table.name).count()
 
+    def _keyed_streams(self, table: str, tag: str, keys: DataFrame) -> list[tuple[str, DataFrame]]:
+        """The streams that together extract ``keys``, each with its share of them."""
+        def stored(chain: str) -> list[tuple[str, DataFrame]]:
+            found = []
+            while self.lake.exists("_keys", self.spec.name, f"{table}-{chain}-k{len(found) + 1}"):
+                name = f"{chain}-k{len(found) + 1}"
+                found.append((name, self.lake.read("_keys", self.spec.name, f"{table}-{name}")))
+            return found
+
+        current = self.lake.current("bronze", self.spec.name, table)
+        chain = current.name.removeprefix("stream").rsplit("-k", 1)[0] if current else ""
+        streams = stored(chain) if chain.startswith(tag) else []
+        if not streams or not _all_keys(streams).join(keys, "_key", "left_anti").isEmpty():
+            chain = f"{tag}{keys_tag(keys)}"
+            streams = stored(chain)
+        added = keys.join(_all_keys(streams), "_key", "left_anti") if streams else keys
+        if not streams or not added.isEmpty():
+            name = f"{chain}-k{len(streams) + 1}"
+            self.lake.write(added, "_keys", self.spec.name, f"{table}-{name}")
+            streams.append((name, self.lake.read("_keys", self.spec.name, f"{table}-{name}")))
+        return streams
+
     def _chosen(self, name: str) -> bool:
         return self.only is None or name in self.only
 

@@ -5,31 +5,66 @@ Each write of a table goes to a new version folder
 complete with ``_SUCCESS`` only after its job commits, and readers always
 take the newest complete version.  So a reader never sees a partly written
 table, a failed write leaves the previous contents readable, a rerun never
-appends, and a write may change the schema.  Older versions stay in place
-for audit; removing them is an operational decision left to the owner of
-the storage.
+appends, and a write may change the schema.
 
-A table written by a streaming job lives in ``<table>/stream/``: Spark's
+A version whose name ends in ``.parts`` holds no rows but lists the folders of
+the table's parts, see :mod:`lakeloom.sources.parts`.
+
+A table written by a streaming job lives in ``<table>/stream.../``: Spark's
 file sink commits each micro-batch to its own log there, and batch readers
-of that folder see exactly the committed files.  ``mark_current`` notes when
-such a folder became the table's contents, so a later write replaces it.
+of that folder see exactly the committed files.  A name that ends in ``-k3``
+stands for the third of the streams that feed the table together.
+
+``mark_current`` makes such streams, or an older version, the table's contents
+until the next write.  Old versions stay until :meth:`Lake.clean` removes them.
 """
 
 from __future__ import annotations
 
+import json
+import re
 import time
 import uuid
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 _STREAM = "stream"
 _MARK = "_current-"
+_PARTS = ".parts"
+_NUMBERED = re.compile(r"^(.*-k)(\d+)$")
+
+# Folders that this process has written or failed to write; nothing else is ever removed.
+_made_here: set[str] = set()
 
 
 class TableNotFound(LookupError):
     """Raised when a lake table has never been written."""
 
 
+@dataclass(frozen=True)
+class Version:
+    """One stored version of a table; ``at`` orders versions by their commit."""
+
+    at: str
+    path: str
+    complete: bool = True
+
+    @property
+    def name(self) -> str:
+        return self.path.rsplit("/", 1)[1]
+
+
+@dataclass(frozen=True)
+class Cleaned:
+    """What a clean-up removed, and what it left because another process wrote it."""
+
+    removed: tuple[str, ...]
+    left: tuple[str, ...]
+
+
 class Lake:
     """A lake rooted at ``root`` (any URI Spark can write, e.g. a shared folder)."""
 
@@ -50,11 +85,10 @@ class Lake:
         """Checkpoint folder of the streaming job that feeds a table."""
         return f"{self.root}/_checkpoints/{layer}/{pipeline}/{table}{tag and '-'}{tag}"
 
-    def mark_current(self, layer: str, pipeline: str, table: str, tag: str = "") -> None:
-        """Make a streamed folder the table's current contents, until the next write or mark."""
-        fs, _, jvm = self._fs(self.root)
-        name = f"{_MARK}{time.time_ns():020d}-{_STREAM}{tag}"
-        fs.create(jvm.org.apache.hadoop.fs.Path(self.table_path(layer, pipeline, table), name)).close()
+    def mark_current(self, layer: str, pipeline: str, table: str, folder: str) -> None:
+        """Make a streamed or an older folder of the table its current contents, until the next write or mark."""
+        fs, path, jvm = self._fs(self.table_path(layer, pipeline, table))
+        fs.create(jvm.org.apache.hadoop.fs.Path(path, f"{_MARK}{time.time_ns():020d}-{folder}")).close()
 
     # -- file system -----------------------------------------------------------
     def _fs(self, path: str):
@@ -63,39 +97,114 @@ class Lake:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         return hpath.getFileSystem(conf), hpath, jvm
 
-    def _current(self, layer: str, pipeline: str, table: str) -> str | None:
-        fs, hpath, jvm = self._fs(self.table_path(layer, pipeline, table))
-        if not fs.exists(hpath):
-            return None
-        def holds(folder, *marks: str) -> bool:
-            return any(fs.exists(jvm.org.apache.hadoop.fs.Path(folder, mark)) for mark in marks)
+    def versions(self, layer: str, pipeline: str, table: str) -> list[Version]:
+        """All versions of a table by time; the last complete one is current.
 
-        found: list[tuple[str, str]] = []  # (time of the commit, path)
-        for status in fs.listStatus(hpath):
+        An incomplete one is being written or is what a failed write left.
+        """
+        base = self.table_path(layer, pipeline, table)
+        fs, folder, jvm = self._fs(base)
+        if not fs.exists(folder):
+            return []
+
+        def holds(path, *marks: str) -> bool:
+            return any(fs.exists(jvm.org.apache.hadoop.fs.Path(path, mark)) for mark in marks)
+
+        found = []
+        for status in fs.listStatus(folder):
             path, name = status.getPath(), status.getPath().getName()
             if name.startswith(_MARK):
-                at, folder = name.removeprefix(_MARK).split("-", 1)
-                found.append((at, f"{hpath}/{folder}"))
-            elif name.startswith(_STREAM) and holds(path, "_spark_metadata"):
-                found.append(("", path.toString()))  # streamed but never marked: older than any write
-            elif name.startswith("v") and holds(path, "_SUCCESS", "_delta_log"):
-                found.append((name[1:], path.toString()))
-        return max(found)[1] if found else None
+                at, chosen = name.removeprefix(_MARK).split("-", 1)
+                found.append(Version(at, f"{base}/{chosen}"))
+            elif name.startswith(_STREAM) and not _NUMBERED.match(name) and holds(path, "_spark_metadata"):
+                found.append(Version("", f"{base}/{name}"))  # streamed but never marked: older than any write
+            elif name.startswith("v"):
+                found.append(Version(name[1:], f"{base}/{name}", holds(path, "_SUCCESS", "_delta_log")))
+        return sorted(found, key=lambda version: (version.at, version.path))
+
+    def current(self, layer: str, pipeline: str, table: str) -> Version | None:
+        """The version that readers get, None if the table was never written."""
+        return next((v for v in reversed(self.versions(layer, pipeline, table)) if v.complete), None)
 
     # -- reads and writes ------------------------------------------------------
     def exists(self, layer: str, pipeline: str, table: str) -> bool:
-        return self._current(layer, pipeline, table) is not None
+        return self.current(layer, pipeline, table) is not None
 
     def read(self, layer: str, pipeline: str, table: str) -> DataFrame:
         """Current contents of a table; an error if it was never written."""
-        path = self._current(layer, pipeline, table)
-        if path is None:
+        version = self.current(layer, pipeline, table)
+        if version is None:
             raise TableNotFound(f"lake table {layer}.{pipeline}.{table} has never been written")
-        return self.spark.read.format(self.fmt).load(path)
+        return self.load(version)
+
+    def load(self, version: Version) -> DataFrame:
+        """Contents of one version."""
+        if version.name.endswith(_PARTS):
+            listed = self.spark.read.parquet(version.path).collect()  # a row per part
+            return self.load_parts([row["folder"] for row in listed if row["folder"]], listed[0]["schema"])
+        numbered = _NUMBERED.match(version.path)
+        if numbered:
+            streams = [f"{numbered[1]}{k}" for k in range(1, int(numbered[2]) + 1)]
+            return reduce(DataFrame.unionByName, [self.spark.read.parquet(stream) for stream in streams])
+        return self.spark.read.format(self.fmt).load(version.path)
+
+    def load_parts(self, folders: list[str], schema: str) -> DataFrame:
+        """Rows of some part folders of a table."""
+        fields = T.StructType.fromJson(json.loads(schema))
+        if not folders:
+            return self.spark.createDataFrame([], fields)
+        return self.spark.read.schema(fields).parquet(*folders)
+
+    def new_version(self) -> str:
+        """A name that sorts after those of all earlier versions."""
+        return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def save(self, df: DataFrame, path: str) -> None:
+        """Write ``df`` to a new folder, and note that this process made it."""
+        try:
+            df.write.format(self.fmt).mode("errorifexists").save(path)
+        finally:
+            _made_here.add(path)
 
     def write(self, df: DataFrame, layer: str, pipeline: str, table: str) -> int:
         """Replace a table in full with ``df``; return the stored row count."""
-        version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.table_path(layer, pipeline, table)}/{version}"
-        df.write.format(self.fmt).mode("errorifexists").save(path)
+        path = f"{self.table_path(layer, pipeline, table)}/{self.new_version()}"
+        self.save(df, path)
         return self.spark.read.format(self.fmt).load(path).count()
+
+    def clean(self, layer: str, pipeline: str, table: str, keep: int) -> Cleaned:
+        """Remove all but the ``keep`` newest versions of a table, and what its failed writes left.
+
+        The current version always stays.  Only folders that this process wrote
+        are removed; older ones are returned as ``left``, for the owner of the
+        storage to remove.  Run it when nobody still reads the old versions.
+        """
+        if keep < 1:
+            raise ValueError(f"keep must be 1 or more, not {keep}")
+        versions = self.versions(layer, pipeline, table)
+        complete = [v for v in versions if v.complete]
+        stay = {v.path for v in complete[-keep:]}
+        needed = {folder for v in complete[-keep:] for folder in self._part_folders(v)}
+        newest = complete[-1].at if complete else ""
+        doomed = []
+        for version in versions:
+            # an unfinished write is a leftover only if this process saw it fail
+            if version.path in stay or version.name.startswith(_STREAM):
+                continue
+            if version.complete or version.path in _made_here or version.at < newest:
+                doomed += [f for f in self._part_folders(version) if f not in needed] if version.complete else []
+                doomed.append(version.path)
+        removed, left = [], []
+        for path in dict.fromkeys(doomed):
+            fs, folder, _ = self._fs(path)
+            if path in _made_here:
+                fs.delete(folder, True)
+                removed.append(path)
+            elif fs.exists(folder):
+                left.append(path)
+        return Cleaned(tuple(removed), tuple(left))
+
+    def _part_folders(self, version: Version) -> list[str]:
+        if not version.name.endswith(_PARTS):
+            return []
+        return [row["folder"] for row in self.spark.read.parquet(version.path).collect() if row["folder"]]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,11 @@ def finish(query: StreamingQuery, timeout_seconds: float | None, what: str) -> N
         raise StreamUnfinished(f"{what} was not finished after {timeout_seconds} s")
 
 
+def definition_tag(*parts: object) -> str:
+    """A short name for how a stream extracts: its source, reader options, filter and projection."""
+    return hashlib.blake2b(repr(parts).encode(), digest_size=6).hexdigest()
+
+
 def keys_tag(keys: DataFrame) -> str:
     """A short name for a set of distinct keys, another one whenever the set changes."""
     column = keys.columns[0]

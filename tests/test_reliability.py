@@ -1,5 +1,7 @@
 """Cases in which data could be lost or reordered without an error."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from lakeloom.functions.stats import lower_median, mean_rounded
 from lakeloom.jobs import media
 from lakeloom.plans.records import layer_events
 from lakeloom.plans.runner import run
-from lakeloom.plans.spec import RunSpec
+from lakeloom.plans.spec import RunSpec, StreamSettings
 from lakeloom.sources.lake import Lake
 from lakeloom.sources.readers import read_source
 from lakeloom.streaming.extract import StreamUnfinished, stream_extract
@@ -58,6 +60,47 @@ def test_new_keys_see_files_already_read(spark):
     assert lake.read("bronze", "p", "rows").count() == 10
 
 
+def test_added_keys_leave_the_first_stream_alone(spark):
+    folder = new_work_dir(spark, "test-added")
+    lake = Lake(spark, f"{folder}/lake")
+    spark.range(1, 9).write.parquet(f"{folder}/keys")
+    spark.range(1, 9).write.parquet(f"{folder}/rows")
+    for keys, streams in ((2, 1), (3, 2), (3, 2), (1, 1), (4, 2)):
+        run(spark, _streamed(keys), lake, source_base=folder)
+        assert sorted(r["id"] for r in lake.read("bronze", "p", "rows").collect()) == [*range(1, keys + 1)]
+        assert lake.current("bronze", "p", "rows").name.endswith(f"-k{streams}")
+    # a new file reaches every stream
+    spark.range(0, 6).write.mode("append").parquet(f"{folder}/rows")
+    run(spark, _streamed(4), lake, source_base=folder)
+    assert lake.read("bronze", "p", "rows").count() == 8
+
+
+def test_backfill_stopped_midway_is_finished_by_the_next_run(spark):
+    folder = new_work_dir(spark, "test-stopped")
+    lake = Lake(spark, f"{folder}/lake")
+    spark.range(1, 9).write.parquet(f"{folder}/keys")
+    spark.range(1, 9).repartition(8).write.parquet(f"{folder}/rows")
+    run(spark, _streamed(2), lake, source_base=folder)
+    slow = _streamed(6)
+    tables = tuple(replace(t, stream=t.stream and StreamSettings(1)) for t in slow.tables)
+    with pytest.raises(StreamUnfinished):
+        run(spark, replace(slow, tables=tables), lake, source_base=folder, stream_timeout=0.5)
+    assert lake.read("bronze", "p", "rows").count() == 2
+    run(spark, replace(slow, tables=tables), lake, source_base=folder)
+    assert sorted(r["id"] for r in lake.read("bronze", "p", "rows").collect()) == [*range(1, 7)]
+
+
+def test_changed_filter_applies_to_files_already_read(spark):
+    folder = new_work_dir(spark, "test-filter")
+    lake = Lake(spark, f"{folder}/lake")
+    spark.range(1, 9).write.parquet(f"{folder}/rows")
+    for last in (1, 4, 2):
+        spec = RunSpec.from_dict({"pipeline": "p", "tables": [
+            {"name": "rows", "file": "rows", "format": "parquet", "stream": {}, "filter": f"id <= {last}"}]})
+        run(spark, spec, lake, source_base=folder)
+        assert lake.read("bronze", "p", "rows").count() == last
+
+
 def test_run_without_its_source_leaves_a_failed_event(spark):
     lake = Lake(spark, new_work_dir(spark, "test-failed"))
     with pytest.raises(Exception):
