@@ -63,7 +63,8 @@ def _field(df: DataFrame, name: str) -> T.StructField:
     raise CheckError(f"column {name!r} not found; columns are {df.columns}")
 
 
-def _bound(value: object, field: T.StructField) -> Column:
+def check_bound(value: object, field: T.StructField) -> Column:
+    """A bound of a range rule, which must be of the column's kind."""
     numeric_col = isinstance(field.dataType, _NUMERIC)
     numeric_bound = isinstance(value, Number) and not isinstance(value, bool)
     if numeric_col != numeric_bound:
@@ -109,7 +110,7 @@ def _plan(df: DataFrame, rule: Mapping, tag: str) -> tuple[dict[str, Column], di
         ok = hi.isNotNull() & ~F.coalesce(F.col(f"{tag}_nan"), F.lit(False))
         for name, value, holds in (("min", lo, operator.ge), ("max", hi, operator.le)):
             if rule.get(name) is not None:
-                bound = _bound(rule[name], field)
+                bound = check_bound(rule[name], field)
                 ok = ok & holds(value, bound)
                 problem = F.lit(f"bound {rule[name]!r} is no {field.dataType.simpleString()}")
                 out["error"] = F.coalesce(out.get("error", F.lit(None)), F.when(bound.isNull(), problem))
@@ -134,7 +135,8 @@ def _plan(df: DataFrame, rule: Mapping, tag: str) -> tuple[dict[str, Column], di
     return agg, out
 
 
-def _column_label(rule: Mapping) -> str | None:
+def column_label(rule: Mapping) -> str | None:
+    """The column or columns that a rule is about."""
     if rule.get("column") is not None:
         return str(rule["column"])
     if rule.get("columns"):
@@ -154,7 +156,7 @@ def run_checks(df: DataFrame, rules: Sequence[Mapping], table: str, layer: str)
             "table_name": F.lit(table),
             "position": F.lit(position),
             "rule": F.lit(rule.get("type")),
-            "column_name": F.lit(_column_label(rule)),
+            "column_name": F.lit(column_label(rule)),
         }
         try:
             agg, out = _plan(df, rule, tag)

@@ -71,6 +71,10 @@ class RunLog:
         finally:
             event.seconds = round(time.perf_counter() - started, 2)
 
+    def skipped(self, layer: str, table: str, why: str) -> None:
+        """Note a table that was not built because of others."""
+        self.tables.append(TableEvent(layer, table, status="skipped", note=why))
+
     def store(self, spark: SparkSession, lake_root: str, run_status: str) -> None:
         tables = [(e.layer, e.table, e.rows, e.seconds, e.status, e.note) for e in self.tables]
         for kind, events, schema in (

@@ -16,6 +16,7 @@ what lets a run rebuild a subset of layers from what is stored.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -27,13 +28,20 @@ from pyspark.sql import types as T
 
 from lakeloom.operators.checks import run_checks
 from lakeloom.operators.extract import keep_rows, project, semi_join, split_keys, stamp_audit
+from lakeloom.operators.quarantine import BROKEN, mark_broken
 from lakeloom.operators.refine import refine
 from lakeloom.plans.records import RunLog, new_run_id
 from lakeloom.plans.spec import LAYERS, RunSpec, TableSpec, check_layers
 from lakeloom.sources.lake import Lake
+from lakeloom.sources.parts import write_split
 from lakeloom.sources.readers import read_source
 from lakeloom.streaming.extract import definition_tag, keys_tag, stream_extract
 
+#: Layer of the rows that broke a check.
+QUARANTINE = "quarantine"
+#: Tables of a layer that are built at the same time; Spark shares the executors among them.
+BUILT_AT_ONCE = 8
+
 SourceOverride = Callable[[SparkSession], DataFrame]
 
 RESULT_SCHEMA = T.StructType(
@@ -64,6 +72,8 @@ class RunResult:
     status: str = "ok"
     tables: list[tuple[str, str, int, bool | None]] = field(default_factory=list)
     checks: list = field(default_factory=list)
+    #: (layer, table) -> ok, failed or skipped, for every table the run was to build
+    outcomes: dict[tuple[str, str], str] = field(default_factory=dict)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per table written: layer, table_name, rows, checks_passed."""
@@ -101,7 +111,12 @@ class _Run:
         gate: bool,
         stream_timeout: float | None,
         only: Sequence[str] | None,
+        set_aside: bool,
+        skip_failed: bool,
     ):
+        self.set_aside = set_aside
+        self.skip_failed = skip_failed
+        self.aside: dict[str, int] = {}  # rows set aside per silver table
         self.only = None if only is None else set(only)
         self.session = spark.newSession()
         _apply_settings(self.session, spec.settings)
@@ -116,6 +131,7 @@ class _Run:
         self.result = RunResult(spec.name, run_id)
         self.log = RunLog(spec.name, run_id)
         self.rows: dict[tuple[str, str], int] = {}
+        self.outcomes = self.result.outcomes
 
     # -- bronze ----------------------------------------------------------------
     def _keys(self, table: TableSpec) -> DataFrame:
@@ -205,18 +221,14 @@ class _Run:
             streams.append((name, self.lake.read("_keys", self.spec.name, f"{table}-{name}")))
         return streams
 
-    def _chosen(self, name: str) -> bool:
-        return self.only is None or name in self.only
-
     def bronze(self) -> None:
-        for table in self.spec.tables:
-            if not self._chosen(table.name):
-                continue
-            with self._building("bronze", table.name) as event:
-                if table.stream is not None and table.name not in self.sources:
-                    event.rows = self._stream_table(table)
-                else:
-                    event.rows = self.lake.write(self._extracted(table), "bronze", self.spec.name, table.name)
+        def build(name: str) -> int:
+            table = self.spec.table(name)
+            if table.stream is not None and name not in self.sources:
+                return self._stream_table(table)
+            return self.lake.write(self._extracted(table), "bronze", self.spec.name, name)
+
+        self._build("bronze", build)
 
     def _extracted(self, table: TableSpec) -> DataFrame:
         df = self._scan(table)
@@ -230,55 +242,93 @@ class _Run:
 
     # -- silver and gold -------------------------------------------------------
     def silver(self) -> None:
-        for table in self.spec.tables:
-            if table.silver is None or not self._chosen(table.name):
-                continue
-            with self._building("silver", table.name) as event:
-                df = refine(self.lake.read("bronze", self.spec.name, table.name), table.silver)
-                event.rows = self.lake.write(df, "silver", self.spec.name, table.name)
+        def build(name: str) -> int:
+            df = refine(self.lake.read("bronze", self.spec.name, name), self.spec.table(name).silver)
+            if not self.set_aside:
+                return self.lake.write(df, "silver", self.spec.name, name)
+            marked = mark_broken(df, self.spec.rules_for("silver", name))
+            kept, self.aside[name] = write_split(
+                self.lake, marked, F.size(BROKEN) > 0,
+                ("silver", self.spec.name, name), (QUARANTINE, self.spec.name, name), BROKEN,
+            )
+            return kept
+
+        self._build("silver", build)
 
     def gold(self) -> None:
         views = self.session.newSession()
         _apply_settings(views, self.spec.settings)
         gold_lake = Lake(views, self.lake.root, self.lake.fmt)
+        partial = self.only is not None or self.skip_failed
         for table in self.spec.tables:
-            if table.silver is not None and (self.only is None or gold_lake.exists("silver", self.spec.name, table.name)):
+            if table.silver is not None and (not partial or gold_lake.exists("silver", self.spec.name, table.name)):
                 gold_lake.read("silver", self.spec.name, table.name).createOrReplaceTempView(table.name)
         for imp in self.spec.imports:
             gold_lake.read(imp.layer, imp.pipeline, imp.table).createOrReplaceTempView(imp.name)
         stored = {t.name for t in views.catalog.listTables()}
         for view in self.spec.views:
-            if self.only is None or stored.issuperset(view.reads):
+            if not partial or stored.issuperset(view.reads):
                 views.sql(view.sql).createOrReplaceTempView(view.name)
-        for g in self.spec.gold:
-            if not self._chosen(g.name):
-                continue
-            with self._building("gold", g.name) as event:
-                event.rows = gold_lake.write(views.sql(g.sql), "gold", self.spec.name, g.name)
-
-    @contextmanager
-    def _building(self, layer: str, table: str):
-        with self.log.building(layer, table) as event:
-            yield event
-        self.rows[(layer, table)] = event.rows
+        queries = {g.name: g.sql for g in self.spec.gold}
+        self._build("gold", lambda name: gold_lake.write(views.sql(queries[name]), "gold", self.spec.name, name))
+
+    def _build(self, layer: str, build: Callable[[str], int]) -> None:
+        """Build a layer's tables, those that do not need each other at the same time.
+
+        A table starts when all it needs in its layer is built, and is skipped when
+        something it needs failed.  The first error is raised once all others are
+        done, unless failed tables are to be passed over.
+        """
+        def attempt(name: str, waits: list[Future]) -> None:
+            for other in waits:
+                other.exception()
+            missing = [f"{t[0]}.{t[1]}" for t in self.spec.needs(layer, name) if self.outcomes.get(t, "ok") != "ok"]
+            if missing:
+                self.outcomes[layer, name] = "skipped"
+                self.log.skipped(layer, name, f"needs {', '.join(missing)}")
+                return
+            self.outcomes[layer, name] = "failed"
+            with self.log.building(layer, name) as event:
+                event.rows = build(name)
+            self.outcomes[layer, name] = "ok"
+            self.rows[(layer, name)] = event.rows
+
+        chosen = [name for name in self.spec.layer_tables(layer) if self.only is None or name in self.only]
+        running: dict[str, Future] = {}
+        with ThreadPoolExecutor(max_workers=BUILT_AT_ONCE) as pool:
+            # a table is declared after those it needs, so it never holds a thread that they wait for
+            for name in chosen:
+                waits = [running[t] for at, t in self.spec.needs(layer, name) if at == layer and t in running]
+                running[name] = pool.submit(attempt, name, waits)
+        errors = [error for name in chosen if (error := running[name].exception())]
+        if errors and not self.skip_failed:
+            raise errors[0]
 
     # -- gates -----------------------------------------------------------------
     def gate(self, layer: str) -> list[tuple[str, int, str]]:
         failures = []
-        for table in self.spec.layer_tables(layer):
-            if (layer, table) not in self.rows:
-                continue
-            rules = self.spec.rules_for(layer, table) if self.gate_enabled else []
-            passed = None
-            if rules:
-                results = run_checks(self.lake.read(layer, self.spec.name, table), rules, table, layer).collect()
-                self.log.verdicts.extend(tuple(r) for r in results)
-                self.result.checks.extend(results)
-                passed = all(r["passed"] for r in results)
-                failures.extend((table, r["position"], r["rule"]) for r in results if not r["passed"])
-            self.result.tables.append((layer, table, self.rows[(layer, table)], passed))
+        built = [table for table in self.spec.layer_tables(layer) if (layer, table) in self.rows]
+        rules = {table: self.spec.rules_for(layer, table) if self.gate_enabled else [] for table in built}
+
+        def check(table: str) -> list:
+            return run_checks(self.lake.read(layer, self.spec.name, table), rules[table], table, layer).collect()
+
+        with ThreadPoolExecutor(max_workers=BUILT_AT_ONCE) as pool:
+            checked = dict(zip(built, pool.map(lambda table: check(table) if rules[table] else [], built)))
+        for table, results in checked.items():
+            self.log.verdicts.extend(tuple(r) for r in results)
+            self.result.checks.extend(results)
+            failed = [(table, r["position"], r["rule"]) for r in results if not r["passed"]]
+            failures.extend(f for f in failed if not self._explained(layer, table, f[2]))
+            self.result.tables.append((layer, table, self.rows[(layer, table)], not failed if results else None))
         return failures
 
+    def _explained(self, layer: str, table: str, rule: str) -> bool:
+        """Whether a check fails only because bad rows were set aside, so that too few are left."""
+        if layer == "silver":
+            return self.aside.get(table, 0) > 0 and rule in ("range", "not_empty", "max_null_fraction")
+        return any(self.aside.values()) and rule == "not_empty" and self.rows[(layer, table)] == 0
+
     def execute(self, layers: Sequence[str]) -> RunResult:
         try:
             for layer in layers:
@@ -309,6 +359,8 @@ def run(
     gate: bool = True,
     stream_timeout: float | None = None,
     tables: Sequence[str] | None = None,
+    set_aside: bool = False,
+    skip_failed: bool = False,
 ) -> RunResult:
     """Run the chosen ``layers`` of ``spec`` (always in bronze, silver, gold order).
 
@@ -318,6 +370,12 @@ def run(
     :class:`GateFailed` when a gate fails and ``abort_on_fail`` (default:
     the spec's) is set; the records of the run are stored either way.
     ``tables`` restricts every layer to the named tables (source and gold names).
+
+    With ``set_aside``, silver rows that break a declared check go to a table of
+    the same name in the layer ``quarantine``, with the broken rules in column
+    ``_broken_rules``, and the run goes on with the others.  With ``skip_failed``,
+    a table that cannot be built, e.g. for want of its source, holds up only those
+    that need it; ``outcomes`` of the result says what became of each.
     """
     chosen = check_layers(layers)
     if not isinstance(lake, Lake):
@@ -334,5 +392,7 @@ def run(
         gate,
         stream_timeout,
         tables,
+        set_aside,
+        skip_failed,
     )
     return job.execute(chosen)

@@ -25,7 +25,7 @@ A spec is a mapping (usually YAML) with these keys::
     views:                          # named queries that gold SQL can read; nothing is stored
       - {name: rated, reads: [episode, ratings], sql: "SELECT ..."}
     gold:
-      - {name: genre_stats, sql: "SELECT ..."}
+      - {name: genre_stats, sql: "SELECT ...", reads: [anime]}   # reads: default all tables named in the text
     checks:
       - {layer: silver, table: anime, checks: [{type: not_null, column: id}, ...]}
 
@@ -35,6 +35,7 @@ A spec is a mapping (usually YAML) with these keys::
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -114,8 +115,11 @@ class ViewSpec:
 
 @dataclass(frozen=True)
 class GoldSpec:
+    """A gold query; ``reads`` names the views and silver tables it uses, by default all that its text mentions."""
+
     name: str
     sql: str
+    reads: tuple[str, ...] | None = None
 
 
 @dataclass(frozen=True)
@@ -160,6 +164,22 @@ class RunSpec:
             return [t.name for t in self.tables if t.silver is not None]
         return [g.name for g in self.gold]
 
+    def needs(self, layer: str, table: str) -> list[tuple[str, str]]:
+        """The lake tables of this run that a table is made from, as (layer, table) in that order."""
+        if layer == "bronze":
+            join = self.table(table).join_filter
+            found = {(k.layer, k.table) for k in (join.keys if join else ()) if k.pipeline in (None, self.name)}
+        elif layer == "silver":
+            found = {("bronze", table)}
+        else:
+            query = next(g for g in self.gold if g.name == table)
+            reads = set(query.reads if query.reads is not None else re.findall(r"\w+", query.sql))
+            for view in reversed(self.views):
+                if view.name in reads:
+                    reads |= set(view.reads)
+            found = {("silver", name) for name in reads & set(self.layer_tables("silver"))}
+        return sorted(found)
+
     def rules_for(self, layer: str, table: str) -> list[Mapping]:
         """Every rule declared for (layer, table), across all blocks, in order."""
         out: list[Mapping] = []
@@ -237,7 +257,7 @@ def _build(raw: Mapping, default_name: str | None) -> RunSpec:
         settings={str(k): str(v) for k, v in (raw.get("spark") or {}).items()},
         abort_on_fail=bool((raw.get("quality") or {}).get("abort_on_fail", True)),
         tables=tuple(tables),
-        gold=tuple(GoldSpec(g["name"], g["sql"]) for g in raw.get("gold") or []),
+        gold=tuple(GoldSpec(g["name"], g["sql"], tuple(g["reads"]) if "reads" in g else None) for g in raw.get("gold") or []),
         views=tuple(ViewSpec(v["name"], v["sql"], tuple(v["reads"])) for v in raw.get("views") or []),
         checks=tuple(
             CheckBlock(c["layer"], c["table"], tuple(c.get("checks") or ())) for c in raw.get("checks") or []

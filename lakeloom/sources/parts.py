@@ -132,3 +132,41 @@ class PartedTable:
         rows = [(part, at.folder, at.rows, schema) for part, at in parts.items()] or [(None, None, None, schema)]
         listing = self.lake.spark.createDataFrame(rows, LISTING).coalesce(1)
         self.lake.save(listing, f"{self.lake.table_path(*self.name)}/{self.lake.new_version()}.parts")
+
+
+def write_split(
+    lake: Lake, df: DataFrame, aside: Column, kept_name: Sequence[str], aside_name: Sequence[str], mark: str
+) -> tuple[int, int]:
+    """Write ``df`` once as two tables: rows for which ``aside`` is true, and all others without column ``mark``.
+
+    Names are (layer, pipeline, table).  Returns the row counts (others, aside).
+    Since every row is written once, none can be in both tables or in neither.
+    """
+    kept, other = PartedTable(lake, *kept_name, ["_"], "'all'"), PartedTable(lake, *aside_name, ["_"], "'all'")
+    kept.part = F.coalesce(aside, F.lit(False)).cast("string")
+    stored = kept._store(df)
+    empty = Part(None, 0)
+    other._list({"all": stored.get("true", empty)}, df)
+    kept._list({"all": stored.get("false", empty)}, df.drop(mark))
+    return stored.get("false", empty).rows, stored.get("true", empty).rows
+
+
+def merge_changes(table: PartedTable, changes: DataFrame, change_col: str = "change_type") -> DataFrame:
+    """Apply inserts, updates and deletes (see :mod:`lakeloom.operators.changes`) to a table in parts.
+
+    Returns a row for each part that holds rows before or after: ``part``, the
+    numbers of changes ``inserted``, ``updated`` and ``deleted``, its ``rows`` now,
+    and whether it was ``rewritten``.
+    """
+    gone = changes.where(F.col(change_col) == "delete")
+    rewritten = set(table.merge(changes.where(F.col(change_col) != "delete"), gone.select(*table.key)))
+    kinds = [F.count_if(F.col(change_col) == kind).alias(name)
+             for kind, name in (("insert", "inserted"), ("update", "updated"), ("delete", "deleted"))]
+    counted = {row["part"]: row for row in changes.groupBy(table.part.alias("part")).agg(*kinds).collect()}
+    rows = [
+        (part, *(counted[part][1:] if part in counted else (0, 0, 0)), at.rows, part in rewritten)
+        for part, at in table.parts().items()
+    ]
+    return table.lake.spark.createDataFrame(
+        rows, "part string, inserted long, updated long, deleted long, rows long, rewritten boolean"
+    )
