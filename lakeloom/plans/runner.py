@@ -268,7 +268,11 @@ class _Run:
         stored = {t.name for t in views.catalog.listTables()}
         for view in self.spec.views:
             if not partial or stored.issuperset(view.reads):
-                views.sql(view.sql).createOrReplaceTempView(view.name)
+                rows = views.sql(view.sql)
+                if view.stored:
+                    gold_lake.write(rows, "views", self.spec.name, view.name)
+                    rows = gold_lake.read("views", self.spec.name, view.name)
+                rows.createOrReplaceTempView(view.name)
         queries = {g.name: g.sql for g in self.spec.gold}
         self._build("gold", lambda name: gold_lake.write(views.sql(queries[name]), "gold", self.spec.name, name))
 

@@ -22,9 +22,9 @@ A spec is a mapping (usually YAML) with these keys::
           keys: [{table: episode, column: tconst}]
         stream: {max_files_per_trigger: 4, drop_repeats: true}   # extract as a restartable stream
         silver: {explode, select, rename, casts, where, dedup, drop}
-    views:                          # named queries that gold SQL can read; nothing is stored
+    views:                          # named queries that gold SQL can read; stored: true computes it once
       - {name: rated, reads: [episode, ratings], sql: "SELECT ..."}
-    gold:
+    gold:                           # a query, or a summary block (see lakeloom.plans.summaries)
       - {name: genre_stats, sql: "SELECT ...", reads: [anime]}   # reads: default all tables named in the text
     checks:
       - {layer: silver, table: anime, checks: [{type: not_null, column: id}, ...]}
@@ -44,6 +44,8 @@ import yaml
 
 from lakeloom.operators.checks import RULES
 from lakeloom.operators.refine import RefineBlock
+from lakeloom.plans.summaries import problems as summary_problems
+from lakeloom.plans.summaries import summary_sql
 from lakeloom.sources.readers import FORMATS
 
 LAYERS = ("bronze", "silver", "gold")
@@ -111,6 +113,7 @@ class ViewSpec:
     name: str
     sql: str
     reads: tuple[str, ...]
+    stored: bool = False  # computed once and kept in the lake, for views that several gold tables read
 
 
 @dataclass(frozen=True)
@@ -229,6 +232,12 @@ def _keys(raw: Mapping) -> tuple[KeySource, ...]:
     )
 
 
+def _gold(raw: Mapping) -> GoldSpec:
+    if raw.get("summary"):
+        return GoldSpec(raw["name"], summary_sql(raw["summary"]), (raw["summary"]["of"],))
+    return GoldSpec(raw["name"], raw["sql"], tuple(raw["reads"]) if "reads" in raw else None)
+
+
 def _build(raw: Mapping, default_name: str | None) -> RunSpec:
     tables = []
     for t in raw.get("tables") or []:
@@ -257,8 +266,8 @@ def _build(raw: Mapping, default_name: str | None) -> RunSpec:
         settings={str(k): str(v) for k, v in (raw.get("spark") or {}).items()},
         abort_on_fail=bool((raw.get("quality") or {}).get("abort_on_fail", True)),
         tables=tuple(tables),
-        gold=tuple(GoldSpec(g["name"], g["sql"], tuple(g["reads"]) if "reads" in g else None) for g in raw.get("gold") or []),
-        views=tuple(ViewSpec(v["name"], v["sql"], tuple(v["reads"])) for v in raw.get("views") or []),
+        gold=tuple(_gold(g) for g in raw.get("gold") or []),
+        views=tuple(ViewSpec(v["name"], v["sql"], tuple(v["reads"]), bool(v.get("stored"))) for v in raw.get("views") or []),
         checks=tuple(
             CheckBlock(c["layer"], c["table"], tuple(c.get("checks") or ())) for c in raw.get("checks") or []
         ),
@@ -325,8 +334,10 @@ def validate_spec(raw: Mapping, default_name: str | None = None) -> list[tuple[s
             problems.append((f"views[{i}]", "needs name, sql and reads"))
     gold_names: list[str] = []
     for i, g in enumerate(raw.get("gold") or []):
-        if not isinstance(g, Mapping) or not g.get("name") or not g.get("sql"):
-            problems.append((f"gold[{i}]", "needs name and sql"))
+        if not isinstance(g, Mapping) or not g.get("name") or not (g.get("sql") or g.get("summary")):
+            problems.append((f"gold[{i}]", "needs name and sql or summary"))
+        elif g.get("summary") and summary_problems(g["summary"]):
+            problems.extend((f"gold[{i}].summary", what) for what in summary_problems(g["summary"]))
         elif g["name"] in gold_names:
             problems.append((f"gold[{i}].name", f"duplicate gold table {g['name']!r}"))
         else:
