@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.jobs import titles
-from lakeloom.jobs.common import table_path, table_stream_options
+from lakeloom.jobs.common import SERIES, fresh_lake, table_path, table_stream_options
 from lakeloom.operators.extract import split_keys
 from lakeloom.plans import marts
+from lakeloom.plans.runner import run
+from lakeloom.plans.spec import RunSpec
 from lakeloom.sources.lake import Lake
 from lakeloom.streaming.extract import stream_extract
 
@@ -91,3 +95,46 @@ def director_episode_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.director_episode_ratings(
         lake.read("silver", titles.PIPELINE, "crew"), lake.read("silver", titles.PIPELINE, "ratings"), names
     )
+
+
+def series_cast_spec(spark: SparkSession, tables_dir: str, series: Sequence[str]) -> RunSpec:
+    """Cast of the given series: the large cast listing is read as a stream, so added series are backfilled."""
+    wanted = ", ".join("'" + name.replace("'", "\\'") + "'" for name in series)
+    credits = spark.read.parquet(table_path(tables_dir, "title_principals")).schema
+    return RunSpec.from_dict({
+        "pipeline": "series_cast",
+        "source_base": tables_dir,
+        "tables": [
+            {"name": "episode", "file": "title_episode.parquet", "format": "parquet",
+             "filter": f"parentTconst IN ({wanted})",
+             "silver": {"select": ["tconst AS episode_id", "parentTconst AS series_id"]}},
+            {"name": "principals", "file": f"{tables_dir.rstrip('/')}/", "format": "parquet",
+             "options": table_stream_options("title_principals"), "stream": {"drop_repeats": True},
+             "schema": ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in credits),
+             "join_filter": {"column": "tconst", "keys": [{"table": "episode", "column": "tconst"}]},
+             "silver": {"select": ["tconst AS episode_id", "nconst", "category"]}},
+            {"name": "names", "file": "name_basics.parquet", "format": "parquet",
+             "join_filter": {"column": "nconst", "keys": [{"table": "principals", "column": "nconst"}]},
+             "silver": {"select": ["nconst", "primaryName AS name"]}},
+        ],
+        "gold": [{
+            "name": "cast",
+            "reads": ["episode", "principals", "names"],
+            "sql": """
+                SELECT series_id, nconst, category, name, episodes
+                FROM (SELECT series_id, nconst, category, count(DISTINCT episode_id) AS episodes
+                      FROM principals JOIN episode USING (episode_id)
+                      GROUP BY series_id, nconst, category)
+                LEFT JOIN names USING (nconst)""",
+        }],
+    })
+
+
+def series_added_run(
+    spark: SparkSession, tables_dir: str, first: str = SERIES, added: str = "tt0000000077"
+) -> DataFrame:
+    """Extract the cast of one series, add another one to the same lake, and return the cast of both."""
+    lake = fresh_lake(spark, "series_cast")
+    run(spark, series_cast_spec(spark, tables_dir, [first]), lake)
+    run(spark, series_cast_spec(spark, tables_dir, [first, added]), lake)
+    return lake.read("gold", "series_cast", "cast")

@@ -9,6 +9,7 @@ every series at once, a ranked listing) use the DataFrame marts.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 from lakeloom.functions.casts import lenient_cast
 from lakeloom.jobs.common import TITLE_SOURCES, fresh_lake, parquet_sources, read_table
 from lakeloom.operators.extract import stamp_audit
+from lakeloom.operators.quarantine import BROKEN
 from lakeloom.operators.refine import cast_columns, dedup, drop_columns, rename_columns
 from lakeloom.plans import marts
-from lakeloom.plans.runner import run
+from lakeloom.plans.runner import QUARANTINE, run
 from lakeloom.plans.spec import RunSpec
 from lakeloom.sources.lake import Lake
 from lakeloom.specs import load_spec
@@ -77,6 +79,27 @@ def bronze_select_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.read("bronze", "ratings_text", "ratings")
 
 
+#: Silver table -> the column that names its rows.
+ROW_IDS = {"episode": "episode_id", "ratings": "tconst", "basics": "title_id", "crew": "episode_id"}
+
+
+def titles_quarantine_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the titles spec to gold with bad silver rows set aside, and list those with the checks they break."""
+    lake = fresh_lake(spark, PIPELINE)
+    run(spark, load_spec(PIPELINE), lake, sources=parquet_sources(tables_dir, TITLE_SOURCES), set_aside=True)
+    return set_aside_rows(lake)
+
+
+def set_aside_rows(lake: Lake) -> DataFrame:
+    """Table, id and broken checks of every silver row of the titles domain that was set aside."""
+    return reduce(DataFrame.unionByName, [
+        lake.read(QUARANTINE, PIPELINE, table).select(
+            F.lit(table).alias("table_name"), F.col(row_id).alias("row_id"), F.col(BROKEN).alias("rules")
+        )
+        for table, row_id in ROW_IDS.items()
+    ])
+
+
 def _silver(spark: SparkSession, tables_dir: str, table: str, needs: Sequence[str]) -> DataFrame:
     return build_titles(spark, tables_dir, ["bronze", "silver"], needs).read("silver", PIPELINE, table)
 
@@ -131,14 +154,19 @@ def season_summary_exact_median(spark: SparkSession, tables_dir: str) -> DataFra
     return marts.season_summary(episode, ratings, exact=True)
 
 
-def all_series_season_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Season summary of every series in the episode dump, typed like the silver episodes."""
+def all_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Id, series and season of every episode, typed like the silver episodes."""
     raw = read_table(spark, tables_dir, "title_episode")
-    episode = raw.select(
+    return raw.select(
         F.col("tconst").alias("episode_id"),
         F.col("parentTconst").alias("series_id"),
         lenient_cast(F.col("seasonNumber"), raw.schema["seasonNumber"].dataType, "int").alias("season"),
     )
+
+
+def all_series_season_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season summary of every series in the episode dump, typed like the silver episodes."""
+    episode = all_episodes(spark, tables_dir)
     lake = build_titles(spark, tables_dir, ["bronze", "silver"], ["ratings"])
     ratings = lake.read("silver", PIPELINE, "ratings")
     return marts.season_summary(episode, ratings, by=("series_id", "season"))

@@ -2,7 +2,7 @@
 
 An event is opened before its table is built and closed with the outcome, so a
 table that could not be built leaves a ``failed`` row too, with the reason.
-Events are kept in two folders under ``<lake root>/_runs/``, in a subfolder per
+Events are kept in folders under ``<lake root>/_runs/``, in a subfolder per
 run: runs that end at the same time never write to one folder.
 """
 
@@ -29,6 +29,7 @@ def _fields(*names: str) -> list[T.StructField]:
 LAYER_EVENT_SCHEMA = T.StructType(
     _fields("pipeline", "run_id", "layer", "table_name", "rows", "seconds", "status", "note", "run_status")
 )
+VERSION_SCHEMA = T.StructType(_fields("pipeline", "run_id", "layer", "table_name", "version", "ended", "run_status"))
 CHECK_EVENT_SCHEMA = T.StructType([*_fields("pipeline", "run_id"), *RESULT_SCHEMA, *_fields("run_status")])
 
 
@@ -56,6 +57,7 @@ class RunLog:
         self.run = (pipeline, run_id)
         self.tables: list[TableEvent] = []
         self.verdicts: list[tuple] = []
+        self.versions: list[tuple[str, str, str]] = []  # layer, table and version that is current as the run ends
 
     @contextmanager
     def building(self, layer: str, table: str):
@@ -77,7 +79,10 @@ class RunLog:
 
     def store(self, spark: SparkSession, lake_root: str, run_status: str) -> None:
         tables = [(e.layer, e.table, e.rows, e.seconds, e.status, e.note) for e in self.tables]
+        ended = f"{time.time_ns():020d}"
+        versions = [(*version, ended) for version in self.versions]
         for kind, events, schema in (
+            ("table_versions", versions, VERSION_SCHEMA),
             ("layer_events", tables, LAYER_EVENT_SCHEMA),
             ("check_results", self.verdicts, CHECK_EVENT_SCHEMA),
         ):
@@ -102,6 +107,11 @@ def layer_events(spark: SparkSession, lake_root: str) -> DataFrame:
     return _events(spark, lake_root, "layer_events", LAYER_EVENT_SCHEMA)
 
 
+def table_versions(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The version of each table that was current at the end of each run."""
+    return _events(spark, lake_root, "table_versions", VERSION_SCHEMA)
+
+
 def check_events(spark: SparkSession, lake_root: str) -> DataFrame:
     """Every stored check result of the runs under ``lake_root``."""
     return _events(spark, lake_root, "check_results", CHECK_EVENT_SCHEMA)

@@ -79,6 +79,17 @@ class RunResult:
         """One row per table written: layer, table_name, rows, checks_passed."""
         return spark.createDataFrame(self.tables, RESULT_SCHEMA)
 
+    def outcome_frame(self, spark: SparkSession, spec: RunSpec) -> DataFrame:
+        """One row per table to be built: layer, table_name, needs, status (ok, failed or skipped), rows."""
+        rows = {(layer, table): count for layer, table, count, _ in self.tables}
+        found = [
+            (layer, table, [".".join(name) for name in spec.needs(layer, table)], status, rows.get((layer, table)))
+            for (layer, table), status in self.outcomes.items()
+        ]
+        return spark.createDataFrame(
+            found, "layer string, table_name string, needs array<string>, status string, rows long"
+        )
+
 
 def _apply_settings(session: SparkSession, settings: Mapping[str, str]) -> None:
     for key, value in settings.items():
@@ -346,6 +357,11 @@ class _Run:
             self.result.status = "failed"
             raise
         finally:
+            for layer in LAYERS:
+                for table in self.spec.layer_tables(layer):
+                    version = self.lake.current(layer, self.spec.name, table)
+                    if version is not None:
+                        self.log.versions.append((layer, table, version.name))
             self.log.store(self.session, self.lake.root, self.result.status)
 
 

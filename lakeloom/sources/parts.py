@@ -20,7 +20,7 @@ from lakeloom.sources.lake import Lake, TableNotFound, _made_here
 LISTING = "part string, folder string, rows long, schema string"
 
 
-def in_buckets(key: Sequence[str], buckets: int = 256) -> str:
+def in_buckets(key: Sequence[str], buckets: int = 32) -> str:
     """Part expression that deals keys into ``buckets`` parts of about the same size."""
     return f"pmod(xxhash64({', '.join(key)}), {buckets})"
 
