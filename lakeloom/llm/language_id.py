@@ -68,13 +68,13 @@ class LanguageModel:
 def fit_languages(
     docs: DataFrame,
     max_per_language: int = 10_000,
-    max_languages: int = 500,
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModel:
-    """Learn from about ``max_per_language`` documents of each of the ``max_languages`` most frequent languages.
+    """Learn every language from about ``max_per_language`` of its documents.
 
+    The model takes 256 KB per language, on the driver and on every executor.
     Documents are chosen by a hash of id and length; a language with fewer is learnt from all of them.
 
     Rows without text or language are left out.  Without any usable row the
@@ -82,14 +82,9 @@ def fit_languages(
     """
     usable = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     # one row per language, so the table is small whatever the input
-    sizes = (
-        usable.groupBy(F.col(lang_col).alias("_lang"))
-        .agg(F.count("*").alias("_docs"))
-        .orderBy(F.desc("_docs"), "_lang")
-        .limit(max_languages)
-    )
+    sizes = usable.groupBy(F.col(lang_col).alias("_lang")).agg(F.count("*").alias("_docs"))
     choice = F.pmod(F.xxhash64(id_col, F.length(text_col)), F.lit(1 << 30)) / (1 << 30)
-    sample = usable.select(F.col(lang_col).alias("_lang"), choice.alias("_choice"), text_col).join(
+    sample = usable.select(F.col(lang_col).alias("_lang"), choice.alias("_choice"), F.col(text_col).alias("_text")).join(
         F.broadcast(sizes), "_lang"
     )
 
@@ -107,16 +102,19 @@ def fit_languages(
 
     counted = (
         sample.where(F.col("_choice") * F.col("_docs") < max_per_language)
-        .select("_lang", text_col)
+        .select("_lang", "_text")
         .mapInArrow(count, "lang string, bucket long, n long")
         .groupBy("lang", "bucket")
         .agg(F.sum("n").alias("n"))
-        .toPandas()
+        .groupBy("lang")
+        .agg(F.collect_list(F.struct("bucket", "n")).alias("found"))  # no more entries than buckets
+        .orderBy("lang")
+        .toArrow()
     )
-    languages = sorted(counted["lang"].unique())
+    languages = counted["lang"].to_pylist()
     counts = np.full((BUCKETS, len(languages)), 0.5)
-    column = counted["lang"].map({lang: k for k, lang in enumerate(languages)}).to_numpy(dtype=np.int64)
-    counts[counted["bucket"].to_numpy(dtype=np.int64), column] += counted["n"].to_numpy(dtype=np.float64)
+    for column, found in enumerate(counted["found"]):
+        counts[found.values.field("bucket").to_numpy(), column] += found.values.field("n").to_numpy()
     return LanguageModel(languages, np.log(counts / counts.sum(axis=0)), np.zeros(len(languages)))
 
 

@@ -19,6 +19,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.llm.common import stored
+
 #: What a match says: a name without its version, a short statement, or a licence text or standard header.
 NAMED, STATED, WHOLE = 0, 1, 2
 
@@ -239,7 +241,8 @@ def scan_licenses(
     Returns all columns of ``files`` but the text, then ``license``,
     ``cosine`` and ``found_in``: ``file`` if a part of the file states it,
     ``directory`` if the nearest licence file above (in its own directory or
-    higher) does, else NULL with a NULL licence.
+    higher) does, else NULL with a NULL licence.  Columns of these names are
+    replaced; names that start with an underscore are reserved.
 
     A licence text or standard header counts before a short statement, and that
     before a name without a version; then the best match counts, and equal ones
@@ -249,9 +252,10 @@ def scan_licenses(
     one.
     """
     rest = [c for c in files.columns if c not in (text_col, "license", "cosine", "found_in")]
-    parts = _stating_parts(files, path_col, text_col)
+    # stored, since the texts would be split anew for every use
+    parts = stored(_stating_parts(files, path_col, text_col), "licence-parts")
     matched = parts.select("path", "key").join(match_notices(parts, min_cosine), "key")
-    best = F.max_by(F.struct("kind", "license", "cosine"), F.struct("kind", "cosine", "license")).alias("own")
+    best = F.max_by(F.struct("kind", "license", "cosine"), F.struct("kind", "cosine", "license")).alias("_own")
     stated = matched.groupBy(F.col("path").alias(path_col)).agg(best)
 
     # directories as seen from the root: "a/b/c.txt" lies in "a/b", below "a" and ""
@@ -260,7 +264,7 @@ def scan_licenses(
     holders = (
         stated.where(name.rlike(_LICENCE_FILE))
         .groupBy(directory.alias("above"))
-        .agg(F.max_by("own", F.struct("own.kind", "own.cosine", "own.license")).alias("given"))
+        .agg(F.max_by("_own", F.struct("_own.kind", "_own.cosine", "_own.license")).alias("_given"))
     )
     directories = files.where(F.col(path_col).isNotNull()).select(directory.alias("_directory")).distinct()
     parts = F.split("_directory", "/")
@@ -269,7 +273,7 @@ def scan_licenses(
         directories.select("_directory", F.explode(F.array_distinct(chain)).alias("above"))
         .join(holders, "above")
         .groupBy("_directory")
-        .agg(F.max_by("given", F.length("above")).alias("given"))
+        .agg(F.max_by("_given", F.length("above")).alias("_given"))
     )
     found = (
         files.select(*rest).withColumn("_directory", directory)
@@ -278,7 +282,7 @@ def scan_licenses(
     )
     return found.select(
         *rest,
-        F.coalesce("own.license", "given.license").alias("license"),
-        F.coalesce("own.cosine", "given.cosine").alias("cosine"),
-        F.when(F.col("own").isNotNull(), "file").when(F.col("given").isNotNull(), "directory").alias("found_in"),
+        F.coalesce("_own.license", "_given.license").alias("license"),
+        F.coalesce("_own.cosine", "_given.cosine").alias("cosine"),
+        F.when(F.col("_own").isNotNull(), "file").when(F.col("_given").isNotNull(), "directory").alias("found_in"),
     )

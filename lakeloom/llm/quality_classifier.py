@@ -139,7 +139,8 @@ def fit_quality(
     free = docs.select(id_col).join(labels.select(id_col), id_col, "left_anti").where(F.col(id_col).isNotNull())
     pool = free.orderBy(F.xxhash64(F.lit(11), id_col)).limit(pool_rows)
     chosen = marked.unionByName(pool.withColumn("label", F.lit(None).cast("double")))
-    rows = _views(docs.join(F.broadcast(chosen), id_col), [id_col, "label"], text_col).orderBy(id_col).toPandas()
+    needed = docs.select(id_col, text_col, *PAGE_COLUMNS)  # any other column may be called label, too
+    rows = _views(needed.join(F.broadcast(chosen), id_col), [id_col, "label"], text_col).orderBy(id_col).toPandas()
     known = rows["label"].notna().to_numpy()
     if rows["label"].nunique() < 2:
         return None

@@ -133,16 +133,17 @@ def join_similar(
                 nodes = [digest(row)[:8] for row in signature(shingles, length)] if len(shingles) else []
                 signatures.append(np.frombuffer(b"".join(nodes), dtype=np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(keys, pa.binary()), pa.array(signatures, pa.list_(pa.int64()))],
-                ["id", "key", "nodes"],
+                [batch.column(0), pa.array(keys, pa.binary()), pa.array(signatures, pa.list_(pa.int64())), batch.column(2)],
+                ["id", "key", "nodes", "mark"],
             )
 
-    signed = stored(
-        docs.select(id_col, text_col).mapInArrow(sign, f"id {kind}, key binary, nodes array<long>"), "signatures"
-    )
+    # ids may be missing or stand for several texts, so rows are found again by this mark
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    docs = docs.withColumn("mark", F.xxhash64("id", "text"))
+    signed = stored(docs.mapInArrow(sign, f"id {kind}, key binary, nodes array<long>, mark long"), "signatures")
     unique = stored(
         signed.where("key is not null").groupBy("key").agg(
-            F.min("id").alias("id"), F.count("*").alias("copies"), F.first("nodes").alias("nodes")
+            F.min("id").alias("id"), F.count("*").alias("copies"), F.first("nodes").alias("nodes"), F.min("mark").alias("mark")
         ),
         "shingle-sets",
     )
@@ -150,7 +151,7 @@ def join_similar(
     under = unique.select("key", F.posexplode("nodes").alias("tree", "node"))
     heads = under.groupBy("tree", "node").agg(F.min("key").alias("head"), F.count("*").alias("n")).where("n > 1")
     candidates = connected_components(under.join(heads, ["tree", "node"]).select("key", "head"))
-    linked = _verify(docs, unique, candidates, min_similarity, words, id_col, text_col)
+    linked = _verify(docs, unique, candidates, min_similarity, words)
 
     classes = connected_components(linked.select("key", "root")).toDF("key", "component")
     links = linked.groupBy("key").agg(F.sum("links").alias("links"))
@@ -178,19 +179,18 @@ def join_similar(
     )
 
 
-def _verify(docs, unique, candidates, min_similarity, words, id_col, text_col) -> DataFrame:
+def _verify(docs, unique, candidates, min_similarity, words) -> DataFrame:
     """Exact links inside the candidate groups: per set its weight of links and a set it hangs together with."""
-    kind = docs.schema[id_col].dataType.simpleString()
-    grouped = candidates.toDF("key", "candidate").join(unique.select("key", "id", "copies"), "key")
+    grouped = candidates.toDF("key", "candidate").join(unique.select("key", "mark", "copies"), "key")
     # groups are dealt into blocks of about BLOCK sets, and each pair of blocks is compared on its own
     sizes = grouped.groupBy("candidate").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = grouped.join(sizes, "candidate").withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
-    texts = members.join(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id")
+    texts = members.join(docs.select("mark", "text"), "mark")
 
     def shingle(batches):
         for batch in batches:
             found = [word_shingles(text.as_py(), words) for text in batch.column(5)]
-            # an id can stand for several texts: keep the one meant
+            # marks of different texts can be equal: keep the one meant
             right = pa.array([digest(s) == key.as_py() for s, key in zip(found, batch.column(0))], pa.bool_())
             sets = pa.array([s.tobytes() for s in found], pa.binary())
             yield pa.RecordBatch.from_arrays(

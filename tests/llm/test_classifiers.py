@@ -1,9 +1,13 @@
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from lakeloom.llm.boosting import fit_trees
-from lakeloom.llm.language_id import fit_languages, predict_languages
+from lakeloom.llm.language_id import BUCKETS, fit_languages, ngram_buckets, predict_languages
 from lakeloom.llm.license_scan import scan_licenses
 from lakeloom.llm.quality_classifier import fit_quality, score_quality
 from lakeloom.llm.quality_rules import apply_rules, fit_rules
@@ -91,3 +95,57 @@ def test_licences_stated_and_inherited(spark):
         ("a/x/y/code.py", "Apache-2.0", "directory"),
     ]
     assert len(found) == len(files)
+
+
+def test_every_language_is_learnt(spark):
+    # 520 invented languages with a letter of their own each
+    letters = [chr(c) for c in range(0x4E00, 0x4E00 + 520)]
+    rows = [(k, f"{letter}{letter} {letter}", f"l{k}") for k, letter in enumerate(letters)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    found = predict_languages(docs, fit_languages(docs), keep=("lang",))
+    assert found.where("lang_pred <> lang").count() == 0
+
+
+def test_languages_equal_naive_bayes_by_hand(spark):
+    rows = [(k, text, lang) for k, (text, lang) in enumerate(
+        [("abba ab", "x"), ("baab bbb", "x"), ("acca caac", "y"), ("cab", "z"), (None, "x"), ("ab", None)])]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
+    uses = {lang: Counter() for lang in "xyz"}
+    for _, text, lang in rows:
+        if text and lang:
+            uses[lang].update(ngram_buckets(text).tolist())
+    for text in ("abc", "cabba", "b"):
+        odds = {}
+        for lang, counts in uses.items():
+            total = sum(counts.values()) + BUCKETS / 2
+            odds[lang] = sum(math.log((counts[b] + 0.5) / total) for b in ngram_buckets(text).tolist())
+        best = max(odds, key=odds.get)
+        names, scores = model.predict([text])
+        assert names == [best]
+        assert math.isclose(scores[0], 1 / sum(math.exp(v - odds[best]) for v in odds.values()), rel_tol=1e-9)
+
+
+def _rule_counts(text):
+    """The documented counts, word by word."""
+    blank = re.compile("[\x20\x09-\x0d]+")
+    words = [w for w in blank.split(text) if w]
+    lines = [line for line in text.split("\n") if blank.sub("", line)]
+    seen = Counter(tuple(words[k : k + 8]) for k in range(len(words) - 7))
+    repeated = {k + n for k in range(len(words) - 7) if seen[tuple(words[k : k + 8])] > 1 for n in range(8)}
+    return [len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)]
+
+
+def test_counts_equal_those_word_by_word():
+    rng = random.Random(2)
+    for _ in range(300):
+        text = "".join(rng.choice(["a", "b", "é", " ", " ", "\n", "\t", "#", " ", "a b a b a b a b a "]) for _ in range(rng.randint(0, 60)))
+        assert measure_text(text)[0] == _rule_counts(text), repr(text)
+
+
+def test_columns_of_any_name_are_allowed(spark):
+    rows, labels = made_up(200)
+    docs = spark.createDataFrame(rows, DOCS).withColumn("label", F.lit("x")).withColumn("score", F.lit(1))
+    marks = spark.createDataFrame(labels, "doc_id long, quality int")
+    assert score_quality(docs, fit_quality(docs, marks)).where("kept").count() == 150
+    files = docs.selectExpr("'a/LICENSE' AS path", "'MIT License' AS text", "1 AS own", "2 AS given").limit(1)
+    assert scan_licenses(files).select("own", "given", "license").first() == (1, 2, "MIT")

@@ -105,3 +105,13 @@ def test_vector_links_against_all_pairs(spark):
     assert {r["vec_id"]: (r["component_id"], r["n_links"], r["kept"]) for r in found} == {
         k: (least[k], degree[k], least[k] == k) for k in least
     }
+
+
+def test_rows_without_id_keep_their_links(spark):
+    rng = random.Random(12)
+    text = words(rng, 300)
+    rows = [(4, text), (None, text + " one"), (None, text + " two"), (5, words(rng, 50)), (5, words(rng, 300))]
+    rows.append((5, rows[4][1] + " more"))  # different texts that share an id
+    found = join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r["doc_id"]), r["n_links"]) for r in found) == [
+        ("4", 2), ("5", 0), ("5", 1), ("5", 1), ("None", 2), ("None", 2)]
