@@ -22,35 +22,56 @@ from lakeloom.llm.shingle_join import join_similar
 PASSAGE_BYTES = 200
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """Documents with a key of their own in ``_row``: ids may be missing or shared by different texts."""
+    return docs.withColumn("_row", F.struct("doc_id", F.xxhash64("doc_id", "text").alias("mark")))
+
+
 def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose id was kept."""
-    return docs.join(verdicts.where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    """The documents whose key was kept."""
+    return docs.join(verdicts.where("kept").select("_row").distinct(), "_row", "left_semi")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    return _only(docs, score_quality(docs, fit_quality(docs, read_table(spark, tables_dir, "labels"))))
+    """Drop documents that the quality classifier rejects.
+
+    A NULL text is judged as an empty one; repeated rows share their verdict.
+    """
+    model, docs = fit_quality(docs, read_table(spark, tables_dir, "labels")), _named(docs)
+    return _only(docs, score_quality(docs, model, id_col="_row")).drop("_row")
 
 
 def within_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject.
+    """Drop documents that the quality rules reject, those with a NULL or empty text included.
 
     The rules learn from all labelled documents, since few bad ones are left by now.
     """
     known = read_table(spark, tables_dir, "documents")
-    return _only(docs, apply_rules(docs, fit_rules(known, read_table(spark, tables_dir, "labels"))))
+    trees, docs = fit_rules(known, read_table(spark, tables_dir, "labels")), _named(docs)
+    return _only(docs, apply_rules(docs, trees, id_col="_row")).drop("_row")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return _only(docs, join_similar(docs)).dropDuplicates(["doc_id"])
+    """Keep one document of each group of near-duplicates, and one of repeated rows.
+
+    Documents without words, NULL texts included, are like no other and stay.
+    """
+    docs = _named(docs)
+    return _only(docs, join_similar(docs, id_col="_row")).dropDuplicates(["_row"]).drop("_row")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages that several documents share; drop documents of which nothing is left."""
-    cut = remove_repeats(docs, length=PASSAGE_BYTES).where(F.col("kept_text").rlike(r"\S"))
-    rest = docs.drop("text", "n_chars").join(cut.select("doc_id", F.col("kept_text").alias("text")), "doc_id")
-    return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Cut passages that several documents share; drop documents of which nothing is left.
+
+    A document with a NULL or blank text goes, too.
+    """
+    docs = _named(docs)
+    cut = remove_repeats(docs, length=PASSAGE_BYTES, id_col="_row").where(F.col("kept_text").rlike(r"\S"))
+    cut = cut.select("_row", F.col("kept_text").alias("text")).dropDuplicates(["_row"])
+    rest = docs.drop("text", "n_chars").join(cut, "_row")
+    return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(
+        *(name for name in docs.columns if name != "_row")
+    )
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
