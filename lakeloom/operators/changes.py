@@ -92,8 +92,8 @@ def version_history(
     at the first observation and at each one whose tracked values differ
     from the previous observation's (NULL equals NULL).  ``valid_from`` is
     the version's ``at``, ``valid_to`` the next version's ``valid_from``
-    (NULL for the last) and ``is_current`` marks the last.  Both windows
-    share one partitioning, so the plan shuffles once; a window partition
+    (NULL for the last) and ``is_current`` marks the last.  Equal copies are
+    removed in one shuffle, and both windows share another; a window partition
     holds the observations of one key only.
     """
     keys = list(keys)

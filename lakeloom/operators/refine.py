@@ -62,7 +62,7 @@ def dedup(
 
     Without ``latest_by`` any whole row survives.  With it, the survivor is
     a row with the greatest ``latest_by`` (NULL ranks lowest); among rows
-    tied on it the greatest row wins, so reruns keep the same survivor.  Both forms are hash aggregations that
+    tied on it the greatest row wins, so reruns keep the same survivor.  Both forms are aggregations that
     combine map-side, so a key holding a large share of the rows is reduced
     in every task before the shuffle instead of gathering in one task.
     """
