@@ -10,7 +10,7 @@ SPEC_DIR = Path(__file__).parent
 
 
 def load_spec(name: str) -> RunSpec:
-    """A shipped spec by name: ``titles``, ``media``, ``crew_names`` or ``orders``."""
+    """A shipped spec by name: ``titles``, ``media``, ``crew_names``, ``orders`` or ``catalog_links``."""
     return RunSpec.load(SPEC_DIR / f"{name}.yaml")
 
 

@@ -23,7 +23,7 @@ def test_overwrite_replaces_and_failed_write_keeps_old(spark):
 
 
 def test_shipped_specs_are_valid():
-    assert spec_names() == ["crew_names", "media", "orders", "titles"]
+    assert spec_names() == ["catalog_links", "crew_names", "media", "orders", "titles"]
     for name in spec_names():
         spec = load_spec(name)
         assert spec.name == name and spec.abort_on_fail
