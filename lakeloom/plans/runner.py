@@ -30,6 +30,7 @@ from lakeloom.operators.checks import run_checks
 from lakeloom.operators.extract import keep_rows, project, semi_join, split_keys, stamp_audit
 from lakeloom.operators.quarantine import BROKEN, mark_broken
 from lakeloom.operators.refine import refine
+from lakeloom.plans.erasure import erased_persons
 from lakeloom.plans.records import RunLog, new_run_id
 from lakeloom.plans.spec import LAYERS, RunSpec, TableSpec, check_layers
 from lakeloom.sources.lake import Lake
@@ -134,6 +135,7 @@ class _Run:
         self.spec = spec
         self.lake = Lake(self.session, lake.root, lake.fmt)
         self.abort = abort_on_fail
+        self.erased = erased_persons(self.lake)
         self.source_base = source_base
         self.sources = sources
         self.ingested_at = ingested_at
@@ -179,23 +181,29 @@ class _Run:
         schema = table.schema
         if schema is None:
             schema = read_source(self.session, path, table.format, table.options).schema
+        columns = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
         join = table.join_filter
         tag = definition_tag(
             path, table.format, sorted(table.options.items()), str(schema), table.filter, table.select,
             join and join.column, table.stream.drop_repeats,
+            *([self.erased] if self.erased.concerns(columns) else []),
         )
         if join is None:
             streams = [(f"{tag}-k1", None)]
         else:
             streams = self._keyed_streams(table.name, tag, self._keys(table).where("_key is not null").distinct())
         for name, keys in streams:
+            sink = self.lake.stream_path("bronze", self.spec.name, table.name, name)
+            checkpoint = self.lake.checkpoint_path("bronze", self.spec.name, table.name, name)
+            self.lake.note_new(sink, checkpoint)
             stream_extract(
                 self.session,
                 path,
                 table.format,
                 schema,
-                self.lake.stream_path("bronze", self.spec.name, table.name, name),
-                self.lake.checkpoint_path("bronze", self.spec.name, table.name, name),
+                sink,
+                checkpoint,
+                prepare=self.erased.leave_out,
                 options=table.options,
                 predicate=table.filter,
                 select=table.select,
@@ -242,7 +250,7 @@ class _Run:
         self._build("bronze", build)
 
     def _extracted(self, table: TableSpec) -> DataFrame:
-        df = self._scan(table)
+        df = self.erased.leave_out(self._scan(table))
         if table.filter:
             df = keep_rows(df, table.filter)
         if table.select:
@@ -390,6 +398,7 @@ def run(
     :class:`GateFailed` when a gate fails and ``abort_on_fail`` (default:
     the spec's) is set; the records of the run are stored either way.
     ``tables`` restricts every layer to the named tables (source and gold names).
+    Persons erased from the lake (see :mod:`lakeloom.plans.erasure`) are left out of all sources.
 
     With ``set_aside``, silver rows that break a declared check go to a table of
     the same name in the layer ``quarantine``, with the broken rules in column

@@ -25,15 +25,17 @@ import json
 import re
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _STREAM = "stream"
 _MARK = "_current-"
 _PARTS = ".parts"
+_COPY = "_rewritten-"
 _NUMBERED = re.compile(r"^(.*-k)(\d+)$")
 
 # Folders that this process has written or failed to write; nothing else is ever removed.
@@ -142,11 +144,31 @@ class Lake:
         if version.name.endswith(_PARTS):
             listed = self.spark.read.parquet(version.path).collect()  # a row per part
             return self.load_parts([row["folder"] for row in listed if row["folder"]], listed[0]["schema"])
+        if _NUMBERED.match(version.path):
+            return reduce(DataFrame.unionByName, [self.spark.read.parquet(stream) for stream in self.folders(version)])
+        return self.spark.read.format(self.fmt).load(version.path)
+
+    def folders(self, version: Version) -> list[str]:
+        """The folders that hold the rows of a version."""
         numbered = _NUMBERED.match(version.path)
         if numbered:
-            streams = [f"{numbered[1]}{k}" for k in range(1, int(numbered[2]) + 1)]
-            return reduce(DataFrame.unionByName, [self.spark.read.parquet(stream) for stream in streams])
-        return self.spark.read.format(self.fmt).load(version.path)
+            return [f"{numbered[1]}{k}" for k in range(1, int(numbered[2]) + 1)]
+        return self._part_folders(version) if version.name.endswith(_PARTS) else [version.path]
+
+    def tables(self) -> list[tuple[str, str, str]]:
+        """Layer, pipeline and name of every table, the stored keys of streamed tables (layer ``_keys``) included."""
+        def inside(path: str) -> list[str]:
+            fs, folder, _ = self._fs(path)
+            listed = fs.listStatus(folder) if fs.exists(folder) else []
+            return sorted(status.getPath().getName() for status in listed if status.isDirectory())
+
+        layers = [layer for layer in inside(self.root) if layer == "_keys" or not layer.startswith("_")]
+        return [
+            (layer, pipeline, table)
+            for layer in layers
+            for pipeline in inside(f"{self.root}/{layer}")
+            for table in inside(f"{self.root}/{layer}/{pipeline}")
+        ]
 
     def load_parts(self, folders: list[str], schema: str) -> DataFrame:
         """Rows of some part folders of a table."""
@@ -155,6 +177,13 @@ class Lake:
             return self.spark.createDataFrame([], fields)
         return self.spark.read.schema(fields).parquet(*folders)
 
+    def note_new(self, *paths: str) -> None:
+        """Note that this process is about to make those of the folders that do not exist."""
+        for path in paths:
+            fs, folder, _ = self._fs(path)
+            if not fs.exists(folder):
+                _made_here.add(path)
+
     def new_version(self) -> str:
         """A name that sorts after those of all earlier versions."""
         return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -204,6 +233,71 @@ class Lake:
                 left.append(path)
         return Cleaned(tuple(removed), tuple(left))
 
+    def rewrite_versions(
+        self, layer: str, pipeline: str, table: str,
+        affected: Callable[[DataFrame], Column], change: Callable[[DataFrame], DataFrame],
+    ) -> list[str]:
+        """Apply ``change`` to all versions of a table that hold ``affected`` rows; they keep their names.
+
+        Only folders that this process wrote are replaced; the other affected ones
+        are returned.  A streamed folder becomes a plain one, and its checkpoint,
+        which may hold rows, too, is removed: its stream must not be resumed.
+        """
+        base = self.table_path(layer, pipeline, table)
+        self._finish_rewrite(base)
+        left, counts = [], {}
+        versions = self.versions(layer, pipeline, table)
+        folders = dict.fromkeys(f for v in versions if v.complete for f in self.folders(v))
+        for parent in {path.rsplit("/", 1)[0] for path in folders} - {base}:
+            self._finish_rewrite(parent)
+        for path in folders:
+            rows = self.spark.read.format(self.fmt).load(path)
+            if rows.where(affected(rows)).isEmpty():
+                continue
+            name = path.rsplit("/", 1)[1]
+            doomed = [path]
+            if name.startswith(_STREAM):
+                doomed.append(self.checkpoint_path(layer, pipeline, table, name.removeprefix(_STREAM)))
+            if not _made_here.issuperset(doomed):
+                left += doomed
+                continue
+            self._replace(path, change(rows))
+            counts[path] = self.spark.read.format(self.fmt).load(path).count()
+            for checkpoint in doomed[1:]:
+                fs, folder, _ = self._fs(checkpoint)
+                fs.delete(folder, True)
+        for version in versions:
+            if not version.complete and version.path in _made_here:  # what a failed write left
+                fs, folder, _ = self._fs(version.path)
+                fs.delete(folder, True)
+            elif not version.complete:
+                left.append(version.path)
+            elif version.name.endswith(_PARTS) and not counts.keys().isdisjoint(self.folders(version)):
+                listed = self.spark.read.parquet(version.path)
+                now = [row.asDict() | {"rows": counts.get(row["folder"], row["rows"])} for row in listed.collect()]
+                self._replace(version.path, self.spark.createDataFrame(now, listed.schema).coalesce(1))
+        return left
+
+    def _replace(self, path: str, rows: DataFrame) -> None:
+        """Put ``rows`` in place of a folder that this process made; they may be read from it."""
+        parent, name = path.rsplit("/", 1)
+        copy = f"{parent}/{_COPY}{uuid.uuid4().hex[:8]}-{name}"
+        self.save(rows, copy)
+        fs, folder, jvm = self._fs(path)
+        fs.delete(folder, True)
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(copy), folder):
+            raise OSError(f"{copy} could not be renamed to {name}")
+
+    def _finish_rewrite(self, base: str) -> None:
+        """Put complete copies in place whose original was removed just before a process ended."""
+        fs, folder, jvm = self._fs(base)
+        for status in fs.listStatus(folder) if fs.exists(folder) else []:
+            copy = status.getPath()
+            if copy.getName().startswith(_COPY):
+                original = jvm.org.apache.hadoop.fs.Path(folder, copy.getName().removeprefix(_COPY).split("-", 1)[1])
+                if not fs.exists(original) and fs.exists(jvm.org.apache.hadoop.fs.Path(copy, "_SUCCESS")):
+                    fs.rename(copy, original)
+
     def _part_folders(self, version: Version) -> list[str]:
         if not version.name.endswith(_PARTS):
             return []

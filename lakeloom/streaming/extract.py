@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +50,7 @@ def stream_extract(
     checkpoint: str,
     *,
     options: Mapping[str, object] | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
     predicate: str | None = None,
     select: Sequence[str] = (),
     keys: DataFrame | None = None,
@@ -62,7 +63,7 @@ def stream_extract(
 ) -> None:
     """Extract rows from files under ``source`` into the parquet folder ``sink``.
 
-    Steps per micro-batch: row filter, projection, semi-join against the
+    Steps per micro-batch: ``prepare``, row filter, projection, semi-join against the
     static ``keys`` (rows whose ``column`` equals a ``key_column`` value of
     ``keys``; the default is the same name), removal of
     exact repeats across all batches (state holds the distinct extracted
@@ -71,6 +72,8 @@ def stream_extract(
     ``checkpoint`` resumes with the files not yet committed.
     """
     stream = stream_source(spark, source, fmt, schema, options, max_files_per_trigger)
+    if prepare:
+        stream = prepare(stream)
     if predicate:
         stream = stream.where(predicate)
     if select:
