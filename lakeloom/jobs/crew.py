@@ -42,7 +42,6 @@ def _stream(
         column=column,
         key_column=key_column,
         drop_repeats=drop_repeats,
-        max_files_per_trigger=1,
     )
     return lake.read("bronze", PIPELINE, table)
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.jobs.common import fresh_lake, table_path, table_stream_options
-from lakeloom.operators.changes import merge_latest, version_history
+from lakeloom.operators.changes import version_history
 from lakeloom.operators.refine import RefineBlock, dedup, refine
 from lakeloom.plans import marts
+from lakeloom.sources.parts import PartedTable
 from lakeloom.specs import load_spec
 from lakeloom.streaming.upsert import stream_upsert
 
@@ -33,21 +34,17 @@ def media_works_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each day's pages are typed and filtered like the silver layer, reduced
     to the latest copy per id and merged by id; a known id takes the day's
-    copy unless it is older.  The days are few (one per fetch date) and
-    each is one Spark job over that day's pages only.
+    copy unless it is older.  The days are few (one per fetch date); each
+    reads that day's pages only and rewrites only parts of the table that change.
     """
-    pages = _pages(spark, tables_dir, "manga_pages").withColumn("_day", F.substring("coletado_utc", 1, 10))
-    days = [r["_day"] for r in pages.select("_day").distinct().orderBy("_day").collect()]
-    lake = fresh_lake(spark, "media_merge")
+    pages = _pages(spark, tables_dir, "manga_pages")
+    days = sorted(r[0] for r in pages.select(F.substring("coletado_utc", 1, 10)).distinct().collect())
+    works = PartedTable(fresh_lake(spark, "media_merge"), "silver", "media", "manga_works", ["id"])
     block = typed_works("manga")
     for day in days:
-        batch = refine(pages.where(F.col("_day") == day).drop("_day"), block).select(*WORK_FIELDS)
-        latest = dedup(batch, ["id"], "coletado_utc")
-        if lake.exists("silver", "media", "manga_works"):
-            current = lake.read("silver", "media", "manga_works")
-            latest = merge_latest(current, latest, ["id"], "coletado_utc", updates_win_ties=True)
-        lake.write(latest, "silver", "media", "manga_works")
-    return lake.read("silver", "media", "manga_works")
+        batch = refine(pages.where(F.col("coletado_utc").startswith(day)), block).select(*WORK_FIELDS)
+        works.upsert(dedup(batch, ["id"], "coletado_utc"), "coletado_utc")
+    return works.read()
 
 
 def media_popularity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +63,6 @@ def works_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = (
         spark.readStream.schema(schema)
         .options(**table_stream_options("anime_pages"))
-        .option("maxFilesPerTrigger", 1)
         .parquet(tables_dir)
     )
     block = typed_works("anime")

@@ -66,12 +66,33 @@ class PartedTable:
         self._list(parts, df)
         return sum(part.rows for part in parts.values())
 
-    def merge(self, rows: DataFrame, gone: DataFrame | None = None) -> list[str | None]:
+    def upsert(self, rows: DataFrame, latest_by: str, ties_win: bool = True) -> list[str | None]:
+        """Insert ``rows`` or replace stored ones by key where theirs is later; return the parts rewritten.
+
+        ``rows`` hold a key at most once.  The table is made if there is none, and
+        one that is stored in one piece is split into parts first.
+        """
+        if not self.exists():
+            self.create(rows)
+            return list(self.parts())
+        if not self.lake.current(*self.name).name.endswith(".parts"):
+            self.create(self.read())
+        rows = rows.persist()
+        try:
+            return self.merge(rows, latest_by=latest_by, ties_win=ties_win)
+        finally:
+            rows.unpersist()
+
+    def merge(
+        self, rows: DataFrame, gone: DataFrame | None = None, latest_by: str | None = None, ties_win: bool = True
+    ) -> list[str | None]:
         """Insert or replace ``rows`` by key, remove the keys in ``gone``, and return the parts rewritten.
 
         Both hold a key at most once, and not the same one.  Rows that are stored
         already and keys that are gone already count as no change, so a merge can
-        be repeated: parts without a change keep their files.
+        be repeated: parts without a change keep their files.  With ``latest_by``, a
+        stored row is replaced only by one that is later in that column (NULL is
+        earliest), or equally late with ``ties_win``.
         """
         stored = self.read()
         columns = stored.columns
@@ -85,6 +106,9 @@ class PartedTable:
         old = self._rows_of(parts, touched, stored)
         held = old.select(F.struct(*columns).alias("_old"))
         differs = F.when(F.col("_stays"), ~F.struct(*columns).eqNullSafe(F.col("_old"))).otherwise(F.col("_old").isNotNull())
+        if latest_by is not None:
+            new, old_time = (F.struct(F.col(c).isNotNull(), F.col(c)) for c in (latest_by, f"_old.{latest_by}"))
+            differs = differs & (F.col("_old").isNull() | (new >= old_time if ties_win else new > old_time))
         changes = wanted.join(held, self._same(wanted, "_old."), "left").where(differs).select(*columns, "_stays").persist()
         try:
             changed = [row[0] for row in changes.select(self.part).distinct().collect()]

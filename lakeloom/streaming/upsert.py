@@ -6,9 +6,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from lakeloom.operators.changes import merge_latest
 from lakeloom.operators.refine import dedup
 from lakeloom.sources.lake import Lake
+from lakeloom.sources.parts import PartedTable
 from lakeloom.streaming.extract import finish
 
 
@@ -28,20 +28,16 @@ def stream_upsert(
 
     A stored row is replaced only by a strictly later ``latest_by`` copy, so
     late or replayed batches never roll a row back, and the final table is
-    the same whatever the arrival order or batching.  Each merge writes a
-    new table version, so readers never see a half-merged table.
+    the same whatever the arrival order or batching.  The table is kept in
+    parts, of which a merge rewrites only those that change; each merge is a new
+    version, so readers never see a half-merged table.
     """
+    stored = PartedTable(lake, layer, pipeline, table, key)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if transform is not None:
             batch = transform(batch)
-        latest = dedup(batch, key, latest_by)
-        if lake.exists(layer, pipeline, table):
-            current = lake.read(layer, pipeline, table)
-            merged = merge_latest(current, latest.select(*current.columns), key, latest_by, updates_win_ties=False)
-        else:
-            merged = latest
-        lake.write(merged, layer, pipeline, table)
+        stored.upsert(dedup(batch, key, latest_by), latest_by, ties_win=False)
 
     query = (
         stream.writeStream.foreachBatch(merge)

@@ -1,6 +1,8 @@
 from pyspark.sql import functions as F
 
+from lakeloom.jobs import incremental, media
 from lakeloom.sources.lake import Lake
+from lakeloom.sources.parts import PartedTable
 from lakeloom.streaming.extract import stream_extract
 from lakeloom.streaming.upsert import stream_upsert
 from lakeloom.workspace import new_work_dir
@@ -38,3 +40,26 @@ def test_upsert_keeps_latest_whatever_the_order(spark):
         stream_upsert(stream, lake, "silver", "p", "works", ["id"], "at", lake.checkpoint_path("silver", "p", "works"))
     got = sorted(tuple(r) for r in lake.read("silver", "p", "works").collect())
     assert got == [("1", "late", "d5"), ("2", "b", "d1"), ("3", "c", "d3")]
+
+
+def test_upsert_leaves_other_parts_alone(spark):
+    base = new_work_dir(spark, "test-upsert-parts")
+    table = PartedTable(Lake(spark, f"{base}/lake"), "silver", "p", "works", ["id"], "pmod(id, 4)")
+    schema = "id int, v string, at string"
+    # a table in one piece is split first
+    table.lake.write(spark.createDataFrame([(k, "old", "d3") for k in range(8)], schema), *table.name)
+    assert table.upsert(spark.createDataFrame([(0, "early", "d2"), (1, "tie", "d3")], schema), "at", ties_win=False) == []
+    before = table.parts()
+    changes = [(1, "tie", "d3"), (2, "early", "d1"), (3, None, None), (9, "new", None)]
+    assert table.upsert(spark.createDataFrame(changes, schema), "at") == ["1"]
+    after = table.parts()
+    assert [part for part in before if before[part] != after[part]] == ["1"]
+    assert {r["id"]: r["v"] for r in table.read().where("v != 'old'").collect()} == {1: "tie", 9: "new"}
+    assert table.read().count() == 9
+
+
+def test_works_tables_equal_a_full_refinement(spark, data_root):
+    tables = f"{data_root}/odd"
+    for job, whole in ((incremental.works_stream_upsert, media.silver_anime), (incremental.media_works_merge, media.silver_manga)):
+        rows, expected = job(spark, tables), whole(spark, tables).select(*incremental.WORK_FIELDS)
+        assert sorted(map(str, rows.collect())) == sorted(map(str, expected.collect()))
