@@ -11,7 +11,7 @@ from lakeloom.jobs.common import fresh_lake, table_path, table_stream_options
 from lakeloom.operators.changes import version_history
 from lakeloom.operators.refine import RefineBlock, dedup, refine
 from lakeloom.plans import marts
-from lakeloom.sources.parts import PartedTable
+from lakeloom.sources.parts import PartedTable, in_buckets
 from lakeloom.specs import load_spec
 from lakeloom.streaming.upsert import stream_upsert
 
@@ -29,17 +29,17 @@ def _pages(spark: SparkSession, tables_dir: str, source: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, source)).withColumn("_ingested_at", F.current_timestamp())
 
 
-def media_works_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def media_works_merge(spark: SparkSession, tables_dir: str, parts: int = 8) -> DataFrame:
     """Merge manga pages into a works table one fetch day at a time, in date order.
 
     Each day's pages are typed and filtered like the silver layer, reduced
     to the latest copy per id and merged by id; a known id takes the day's
     copy unless it is older.  The days are few (one per fetch date); each
-    reads that day's pages only and rewrites only parts of the table that change.
+    reads that day's pages only and rewrites only those of the table's ``parts`` that change.
     """
     pages = _pages(spark, tables_dir, "manga_pages")
     days = sorted(r[0] for r in pages.select(F.substring("coletado_utc", 1, 10)).distinct().collect())
-    works = PartedTable(fresh_lake(spark, "media_merge"), "silver", "media", "manga_works", ["id"])
+    works = PartedTable(fresh_lake(spark, "media_merge"), "silver", "media", "manga_works", ["id"], in_buckets(["id"], parts))
     block = typed_works("manga")
     for day in days:
         batch = refine(pages.where(F.col("coletado_utc").startswith(day)), block).select(*WORK_FIELDS)
