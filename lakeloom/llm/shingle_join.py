@@ -1,17 +1,19 @@
-"""Near-duplicate documents: a Jaccard join on word shingles through banded MinHash signatures.
+"""Near-duplicate documents: a Jaccard join on word shingles through a MinHash LSH forest.
 
-Every distinct shingle set has a MinHash signature, cut into bands (``TREES``
-of them).  All bands have the same length: the longest at which pairs at the
-wanted similarity agree in some band with the wanted recall.  Documents that
-agree in a band, directly or through others, are a candidate group, inside
-which every pair is compared exactly.
+Every distinct shingle set has one branch of MinHash values in each of ``TREES``
+prefix tries.  The forest is one table sorted by tree and branch, in which the
+sets below a node of a trie stand together.  Sets that agree in a whole branch
+are compared first.  The similarities of the links found tell how many links
+branches of that length miss, and the prefixes that have to agree are shortened
+until the wanted share of all links is found.  Only sets that hang together by
+such prefixes meet, and every link is verified on the shingles themselves.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.llm.common import read_table, stored
@@ -20,27 +22,28 @@ from lakeloom.llm.hashing import digest, word_shingles
 
 TREES = 24
 BRANCH = 8
-#: Documents of a candidate group that one comparison holds on each side.
+#: Sets of a candidate group that one comparison holds on each side.
 BLOCK = 256
 _FACTORS = np.random.default_rng(5).integers(0, 1 << 31, TREES * BRANCH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
-def prefix_length(min_similarity: float, recall: float) -> int:
-    """The longest band with which two documents of ``min_similarity`` agree somewhere with ``recall``."""
-    length = BRANCH
-    while length > 1 and 1 - (1 - min_similarity**length) ** TREES < recall:
-        length -= 1
-    return length
+def chance(similarity: np.ndarray | float, length: int) -> np.ndarray | float:
+    """How likely two sets agree in the first ``length`` values of some branch."""
+    return 1 - (1 - similarity**length) ** TREES
 
 
-def signature(shingles: np.ndarray, length: int) -> np.ndarray:
-    """The first ``length`` MinHash values of every tree (trees x length)."""
-    factors = _FACTORS.reshape(TREES, BRANCH)[:, :length].reshape(-1, 1)
+def shortest_prefix(min_similarity: float, recall: float) -> int:
+    """The longest prefix that finds even links of just ``min_similarity`` with ``recall``: none has to be shorter."""
+    return next((n for n in range(BRANCH, 1, -1) if chance(min_similarity, n) >= recall), 1)
+
+
+def branches(shingles: np.ndarray) -> list[bytes]:
+    """The branch of a shingle set in every tree: two bytes per MinHash value."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(len(factors), 0xFFFFFFFF, dtype=np.uint32)
+    least = np.full(TREES * BRANCH, 0xFFFFFFFF, dtype=np.uint32)
     for at in range(0, len(values), 4096):
-        np.minimum(least, (values[at : at + 4096] * factors).min(axis=1), out=least)
-    return least.reshape(TREES, length)
+        np.minimum(least, (values[at : at + 4096] * _FACTORS[:, None]).min(axis=1), out=least)
+    return [row.tobytes() for row in least.astype(np.uint16).reshape(TREES, BRANCH)]
 
 
 def _overlaps(first: list[np.ndarray], second: list[np.ndarray]) -> np.ndarray:
@@ -69,37 +72,91 @@ def _overlaps(first: list[np.ndarray], second: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def _compare(group: pa.Table, min_similarity: float) -> pa.Table:
-    """Links between the two blocks of a candidate group (or within one)."""
+def _compare(group: pa.Table, min_similarity: float, length: int) -> pa.Table:
+    """Links between the two blocks of a candidate group (or within one).
+
+    The first row also says how many links are to be expected in all, and how
+    many of them prefixes of each length find: a link that prefixes of
+    ``length`` find with a chance of one half stands for two.
+    """
     keys = group["key"].to_pylist()
     # a row that the input repeats comes several times
-    rows = list({(key, block): k for k, (key, block) in enumerate(zip(keys, group["block"].to_pylist()))}.values())
+    rows = list({key: k for k, key in enumerate(keys)}.values())
     blocks = group["block"].to_numpy()[rows]
     sets = [np.frombuffer(group["shingles"][k].as_py(), dtype=np.uint64) for k in rows]
     copies = group["copies"].to_numpy()[rows]
     sizes = np.array([len(s) for s in sets], dtype=np.float64)
-    first, second = np.flatnonzero(blocks == group["low"][0].as_py()), np.flatnonzero(blocks == group["high"][0].as_py())
+    low, high = group["low"][0].as_py(), group["high"][0].as_py()
+    first, second = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     links = np.zeros(len(rows), dtype=np.int64)
     roots = np.arange(len(rows))
+    expected = np.zeros(BRANCH + 1)
     if len(first) and len(second):
         shared = _overlaps([sets[k] for k in first], [sets[k] for k in second]).astype(np.float64)
+        both = sizes[first][:, None] + sizes[second]
         # written without a division, so that a similarity of exactly the limit counts
-        close = shared * (1 + min_similarity) >= min_similarity * (sizes[first][:, None] + sizes[second]) - 1e-9
-        if group["low"][0] == group["high"][0]:
+        close = shared * (1 + min_similarity) >= min_similarity * both - 1e-9
+        if low == high:
             np.fill_diagonal(close, False)
         else:
             links[second] += copies[first] @ close
         links[first] += close @ copies[second]
         left, right = np.nonzero(close)
         roots = local_roots(len(rows), first[left], second[right])
+        similar = shared[left, right] / (both[left, right] - shared[left, right])
+        weight = (0.5 if low == high else 1.0) / chance(similar, length)
+        expected[:] = [*(weight @ chance(similar, n) for n in range(1, BRANCH + 1)), weight.sum()]
     found = np.flatnonzero(links)
     return pa.table({
         "key": pa.array([keys[rows[k]] for k in found], pa.binary()),
         "links": pa.array(links[found]),
         "root": pa.array([keys[rows[roots[k]]] for k in found], pa.binary()),
+        "expected": pa.array([None if k else expected.tolist() for k in range(len(found))], pa.list_(pa.float64())),
     })
 
 
+def _node(length: int) -> Column:
+    """The node of its trie that a branch passes at a depth of ``length``."""
+    return F.xxhash64("tree", F.substring("branch", 1, 2 * length))
+
+
+def _forest(sets: DataFrame, shortest: int) -> DataFrame:
+    """All branches (tree, branch, key) in order, without those that share no prefix of the ``shortest`` length."""
+    every = sets.select("key", F.posexplode("branches").alias("tree", "branch")).withColumn("node", _node(shortest))
+    shared = every.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node")
+    forest = every.join(shared, "node").select("tree", "branch", "key")
+    # sorted, the sets below a node are reduced to one row before any shuffle, whatever the depth
+    order = ["tree", "branch", "key"]
+    return stored(forest.repartitionByRange(*order).sortWithinPartitions(*order), "forest")
+
+
+def _candidates(forest: DataFrame, length: int) -> DataFrame:
+    """Sets that hang together by prefixes of ``length``: key, candidate group and its size."""
+    nodes = forest.select("key", _node(length).alias("node"))
+    heads = nodes.groupBy("node").agg(F.min("key").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
+    groups = stored(connected_components(nodes.join(heads, "node").select("key", "head")).toDF("key", "candidate"), "groups")
+    return groups.join(groups.groupBy("candidate").agg(F.count("*").alias("size")), "candidate")
+
+
+def meetings(forest: DataFrame, members: DataFrame, length: int, block: int = BLOCK) -> DataFrame:
+    """Where each set is compared: key, its ``block`` and an array of blocks, ``others``, that it meets.
+
+    Groups are dealt into blocks of about ``block`` sets.  A set goes only to
+    blocks in which another set shares a prefix with it, so a long chain of
+    loosely similar documents is not compared from end to end.
+    """
+    count = F.ceil(F.col("size") / block).cast("int")
+    members = members.withColumn("block", F.pmod(F.xxhash64("key"), count).cast("int"))
+    own = F.array("block")
+    split = members.where(F.col("size") > block).select("key", "block")
+    nodes = forest.join(split, "key").select("key", "block", _node(length).alias("node"))
+    near = nodes.groupBy("node").agg(F.collect_set("block").alias("near")).where("size(near) > 1")
+    others = nodes.join(near, "node").groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set("near"))).alias("near"))
+    return members.join(others, "key", "left").select(
+        "key", "candidate", "block", F.array_union(own, F.coalesce("near", own)).alias("others")
+    )
+
+
 def join_similar(
     docs: DataFrame,
     min_similarity: float = 0.8,
@@ -121,37 +178,28 @@ def join_similar(
     its smallest id.  Among repeated rows one is kept.  An empty table gives an
     empty one.
     """
-    length = prefix_length(min_similarity, recall)
     kind = docs.schema[id_col].dataType.simpleString()
 
     def sign(batches):
         for batch in batches:
-            keys, signatures = [], []
-            for text in batch.column(1):
-                shingles = word_shingles(text.as_py(), words)
-                keys.append(digest(shingles) if len(shingles) else None)
-                nodes = [digest(row)[:8] for row in signature(shingles, length)] if len(shingles) else []
-                signatures.append(np.frombuffer(b"".join(nodes), dtype=np.int64))
+            sets = [word_shingles(text.as_py(), words) for text in batch.column(1)]
+            keys = pa.array([digest(s) if len(s) else None for s in sets], pa.binary())
+            signatures = pa.array([branches(s) if len(s) else None for s in sets], pa.list_(pa.binary()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(keys, pa.binary()), pa.array(signatures, pa.list_(pa.int64())), batch.column(2)],
-                ["id", "key", "nodes", "mark"],
+                [batch.column(0), keys, signatures, batch.column(2)], ["id", "key", "branches", "mark"]
             )
 
     # ids may be missing or stand for several texts, so rows are found again by this mark
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     docs = docs.withColumn("mark", F.xxhash64("id", "text"))
-    signed = stored(docs.mapInArrow(sign, f"id {kind}, key binary, nodes array<long>, mark long"), "signatures")
+    signed = stored(docs.mapInArrow(sign, f"id {kind}, key binary, branches array<binary>, mark long"), "signatures")
     unique = stored(
         signed.where("key is not null").groupBy("key").agg(
-            F.min("id").alias("id"), F.count("*").alias("copies"), F.first("nodes").alias("nodes"), F.min("mark").alias("mark")
+            F.min("id").alias("id"), F.count("*").alias("copies"), F.first("branches").alias("branches"), F.min("mark").alias("mark")
         ),
         "shingle-sets",
     )
-    # documents that agree in a band are tied to the smallest of them
-    under = unique.select("key", F.posexplode("nodes").alias("tree", "node"))
-    heads = under.groupBy("tree", "node").agg(F.min("key").alias("head"), F.count("*").alias("n")).where("n > 1")
-    candidates = connected_components(under.join(heads, ["tree", "node"]).select("key", "head"))
-    linked = _verify(docs, unique, candidates, min_similarity, words)
+    linked = _links(docs, unique, min_similarity, words, recall)
 
     classes = connected_components(linked.select("key", "root")).toDF("key", "component")
     links = linked.groupBy("key").agg(F.sum("links").alias("links"))
@@ -179,12 +227,39 @@ def join_similar(
     )
 
 
-def _verify(docs, unique, candidates, min_similarity, words) -> DataFrame:
-    """Exact links inside the candidate groups: per set its weight of links and a set it hangs together with."""
-    grouped = candidates.toDF("key", "candidate").join(unique.select("key", "mark", "copies"), "key")
-    # groups are dealt into blocks of about BLOCK sets, and each pair of blocks is compared on its own
-    sizes = grouped.groupBy("candidate").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = grouped.join(sizes, "candidate").withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
+def _links(docs: DataFrame, unique: DataFrame, min_similarity: float, words: int, recall: float) -> DataFrame:
+    """Exact links: per set its weight of links and a set it hangs together with.
+
+    Prefixes start as whole branches and are shortened until those that agree
+    find ``recall`` of the links to be expected.  A group that gained no member
+    by that has been compared in full and is left alone.
+    """
+    shortest = shortest_prefix(min_similarity, recall)
+    forest = _forest(unique, shortest)
+    length, found, before = BRANCH, None, None
+    while True:
+        members = stored(_candidates(forest, length), "candidates")
+        fresh = members
+        if found is not None:
+            same = before.where(F.col("size") <= BLOCK).join(members, ["key", "candidate", "size"], "left_semi").select("key")
+            fresh = members.join(same, "key", "left_anti")
+            found = found.join(same, "key", "left_semi")
+        links = _verify(docs, unique, meetings(forest, fresh, length), min_similarity, words, length)
+        found = links if found is None else found.unionByName(links)
+        sums = found.agg(*(F.sum(F.col("expected")[n]) for n in range(BRANCH + 1))).first()
+        if length <= shortest or (sums[BRANCH] and sums[length - 1] >= recall * sums[BRANCH]):
+            return found
+        # the longest prefix that is short enough for the links seen so far
+        shorter = range(length - 1, shortest, -1) if sums[BRANCH] else ()
+        length = next((n for n in shorter if sums[n - 1] >= recall * sums[BRANCH]), shortest)
+        before = members
+
+
+def _verify(
+    docs: DataFrame, unique: DataFrame, met: DataFrame, min_similarity: float, words: int, length: int
+) -> DataFrame:
+    """Compare the sets that meet in a pair of blocks, each pair of blocks on its own."""
+    members = met.join(unique.select("key", "mark", "copies"), "key")
     texts = members.join(docs.select("mark", "text"), "mark")
 
     def shingle(batches):
@@ -194,19 +269,19 @@ def _verify(docs, unique, candidates, min_similarity, words) -> DataFrame:
             right = pa.array([digest(s) == key.as_py() for s, key in zip(found, batch.column(0))], pa.bool_())
             sets = pa.array([s.tobytes() for s in found], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(k) for k in range(5)), sets], ["key", "candidate", "copies", "blocks", "block", "shingles"]
+                [*(batch.column(k) for k in range(5)), sets], ["key", "candidate", "copies", "block", "others", "shingles"]
             ).filter(right)
 
-    sets = texts.select("key", "candidate", "copies", "blocks", "block", "text").mapInArrow(
-        shingle, "key binary, candidate binary, copies long, blocks int, block int, shingles binary"
+    sets = texts.select("key", "candidate", "copies", "block", "others", "text").mapInArrow(
+        shingle, "key binary, candidate binary, copies long, block int, others array<int>, shingles binary"
     )
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = sets.withColumn("other", other).select(
+    pairs = sets.withColumn("other", F.explode("others")).select(
         "candidate", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
         "key", "block", "copies", "shingles",
     )
     compared = pairs.groupBy("candidate", "low", "high").applyInArrow(
-        lambda group: _compare(group, min_similarity), "key binary, links long, root binary"
+        lambda group: _compare(group, min_similarity, length),
+        "key binary, links long, root binary, expected array<double>",
     )
     return stored(compared, "similar")
 

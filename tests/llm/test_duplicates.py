@@ -7,7 +7,7 @@ import pytest
 from lakeloom.llm.components import connected_components
 from lakeloom.llm.repeated_passages import remove_repeats
 from lakeloom.llm.run_index import RunIndex
-from lakeloom.llm.shingle_join import join_similar, prefix_length
+from lakeloom.llm.shingle_join import chance, join_similar, meetings, shortest_prefix
 from lakeloom.llm.vector_links import link_vectors
 
 
@@ -65,12 +65,13 @@ def test_repeats_against_counting(spark, max_variants):
     assert remove_repeats(docs.limit(0), length).count() == 0
 
 
-def test_similar_documents_against_all_pairs(spark):
+@pytest.mark.parametrize("groups, changed", [(6, (0, 0, 1, 2, 5)), (1, (0, 1, 2, 3) * 80)])
+def test_similar_documents_against_all_pairs(spark, groups, changed):
     rng = random.Random(7)
     texts = [None, "", " \n", "one two", "one two", words(rng, 3)]
-    for _ in range(6):
+    for _ in range(groups):
         base = words(rng, 80).split()
-        for changes in (0, 0, 1, 2, 5):
+        for changes in changed:
             copy = list(base)
             for _ in range(changes):
                 copy[rng.randrange(80)] = words(rng, 1)
@@ -88,7 +89,19 @@ def test_similar_documents_against_all_pairs(spark):
 
 
 def test_prefix_shortens_with_similarity():
-    assert prefix_length(0.95, 0.999) > prefix_length(0.8, 0.999) > prefix_length(0.5, 0.999) >= 1
+    assert shortest_prefix(0.95, 0.999) > shortest_prefix(0.8, 0.999) > shortest_prefix(0.5, 0.999) >= 1
+    assert chance(0.8, shortest_prefix(0.8, 0.999)) >= 0.999 > chance(0.8, shortest_prefix(0.8, 0.999) + 1)
+
+
+def test_long_chain_is_not_compared_from_end_to_end(spark):
+    # a made-up forest in which each set shares a branch with the next one only
+    count = 400
+    rows = [(k % 2, f"{k:016}".encode(), f"{m:04}".encode()) for k in range(count - 1) for m in (k, k + 1)]
+    forest = spark.createDataFrame(rows, "tree int, branch binary, key binary")
+    members = forest.select("key").distinct().selectExpr("key", "binary('0000') as candidate", f"{count}L as size")
+    met = {int(r["key"]): r for r in meetings(forest, members, 8, block=4).collect()}
+    assert len(met) == count and sum(len(r["others"]) for r in met.values()) <= 3 * count
+    assert all(met[k + 1]["block"] in met[k]["others"] and met[k]["block"] in met[k + 1]["others"] for k in range(count - 1))
 
 
 def test_vector_links_against_all_pairs(spark):
