@@ -7,6 +7,10 @@ replaced letter changes at most two positions.  The positions are dealt into
 parts but two, and a word and a longer one agree on all parts but one.  The
 signatures of a word enumerate what is left when those parts are taken out.
 Words that share a signature meet in an equi-join and are compared there.
+
+Joins are sort-merge joins by hint.  Both sides grow with the vocabulary, but their
+estimated sizes come from small, well compressed files, and by those Spark would
+broadcast them, signatures included, through the driver.
 """
 
 from __future__ import annotations
@@ -95,7 +99,7 @@ def near_words(words: DataFrame) -> DataFrame:
 
     signed = words.select("word").mapInArrow(sign, "word string, signatures array<long>")
     signed = signed.select(F.explode("signatures").alias("signature"), "word")
-    a, b = signed.toDF("signature", "a"), signed.toDF("signature", "b")
+    a, b = signed.toDF("signature", "a"), signed.toDF("signature", "b").hint("merge")
     close = "a < b and abs(length(a) - length(b)) <= 1 and levenshtein(a, b, 1) = 1"
     return a.join(b, "signature").where(close).select("a", "b").distinct()
 
@@ -125,10 +129,10 @@ def group_variants(
     counts = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
     # most occurrences first, then the smallest word
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")
-    nearest = both.join(counts, "near").groupBy("word").agg(F.count("*").alias("n_near"), best)
+    nearest = both.join(counts.hint("merge"), "near").groupBy("word").agg(F.count("*").alias("n_near"), best)
     frequent = -F.col("best.less") >= F.col("n") * ratio
     formed = stored(
-        words.join(nearest, "word", "left").select(
+        words.join(nearest.hint("merge"), "word", "left").select(
             "word",
             F.when(frequent, F.col("best.near")).alias("form"),
             "n",
@@ -137,7 +141,7 @@ def group_variants(
         ),
         "forms",
     )
-    return formed.join(_roots(formed), "word", "left").select(
+    return formed.join(_roots(formed).hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )
 
@@ -150,7 +154,7 @@ def _roots(formed: DataFrame) -> DataFrame:
     """
     roots = formed.where("form is not null").select("word", F.col("form").alias("root"))
     while True:
-        ahead = roots.toDF("root", "next")
+        ahead = roots.toDF("root", "next").hint("merge")
         moved = stored(
             roots.join(ahead, "root", "left").select(
                 "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")

@@ -6,9 +6,10 @@ import duckdb
 import numpy as np
 from pyspark.sql import functions as F
 
+from lakeloom.llm.common import stored
 from lakeloom.llm.exact_copies import LONGEST, chunk_digest, chunks, find_copies, normalised
 from lakeloom.llm.source_divergence import SOURCE_DIVERGENCE_SQL, audit_sources
-from lakeloom.llm.spelling_variants import group_variants
+from lakeloom.llm.spelling_variants import count_words, group_variants, near_words
 
 
 # -- equal texts ---------------------------------------------------------------
@@ -122,3 +123,11 @@ def test_variants_equal_all_pairs(spark):
     assert any(root != form and form for _, form, root, *_ in expected)
     assert sorted(map(tuple, group_variants(docs).collect())) == expected
     assert group_variants(docs.limit(0)).count() == 0
+
+
+def test_vocabulary_is_not_broadcast(spark):
+    # texts made up for the test; their tables are far below the broadcast threshold
+    docs = spark.createDataFrame([("planet planed planets " * 5,)], "text string")
+    words = stored(count_words(docs), "test-words")
+    for df in (near_words(words), group_variants(docs)):
+        assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
