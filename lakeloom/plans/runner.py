@@ -92,10 +92,21 @@ class RunResult:
         )
 
 
-def _apply_settings(session: SparkSession, settings: Mapping[str, str]) -> None:
+def _new_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the spec's settings that broadcasts a table only once its size is measured.
+
+    Stored keys are well compressed.  By the size of their files, Spark would send
+    the ids of millions of titles through the driver.
+    """
+    session = spark.newSession()
+    most = session.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    measured = session.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", measured or most)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     for key, value in settings.items():
         if session.conf.isModifiable(key):
             session.conf.set(key, value)
+    return session
 
 
 def _source_path(spec: RunSpec, table: TableSpec, source_base: str | None) -> str:
@@ -130,8 +141,7 @@ class _Run:
         self.skip_failed = skip_failed
         self.aside: dict[str, int] = {}  # rows set aside per silver table
         self.only = None if only is None else set(only)
-        self.session = spark.newSession()
-        _apply_settings(self.session, spec.settings)
+        self.session = _new_session(spark, spec.settings)
         self.spec = spec
         self.lake = Lake(self.session, lake.root, lake.fmt)
         self.abort = abort_on_fail
@@ -275,8 +285,7 @@ class _Run:
         self._build("silver", build)
 
     def gold(self) -> None:
-        views = self.session.newSession()
-        _apply_settings(views, self.spec.settings)
+        views = _new_session(self.session, self.spec.settings)
         gold_lake = Lake(views, self.lake.root, self.lake.fmt)
         partial = self.only is not None or self.skip_failed
         for table in self.spec.tables:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.stats import lower_median, mean_rounded
 from lakeloom.jobs import media
+from lakeloom.operators.extract import semi_join
 from lakeloom.plans.records import layer_events
 from lakeloom.plans.runner import run
 from lakeloom.plans.spec import RunSpec, StreamSettings
@@ -121,3 +122,19 @@ def test_delimited_text_round_trip(spark):
 def test_gold_comes_back_in_order(spark, small_dir):
     rows = [(r["kind"], -r["works"], r["genre"]) for r in media.genre_stats(spark, small_dir).collect()]
     assert rows == sorted(rows)
+
+
+def test_stored_keys_are_broadcast_only_once_measured(spark):
+    base, plans = new_work_dir(spark, "test-keys"), []
+    spark.range(1000).write.parquet(f"{base}/rows")
+
+    def source(session):
+        rows, keys = (session.read.parquet(f"{base}/rows") for _ in range(2))
+        wanted = semi_join(rows, keys, "id")
+        plans.append(wanted._jdf.queryExecution().executedPlan().toString())
+        return wanted
+
+    spec = RunSpec.from_dict({"pipeline": "keys", "tables": [{"name": "t", "file": "rows", "format": "parquet"}]})
+    result = run(spark, spec, f"{base}/lake", layers=["bronze"], sources={"t": source})
+    # the files are tiny, but that says little about the rows in them
+    assert result.tables[0][2] == 1000 and "BroadcastHashJoin" not in plans[0]
