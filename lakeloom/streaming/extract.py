@@ -79,7 +79,8 @@ def stream_extract(
     if select:
         stream = project(stream, select)
     if keys is not None:
-        stream = semi_join(stream, keys, column, key_column)
+        # sizes are not measured in a stream, and many keys must not pass through the driver
+        stream = semi_join(stream, keys.hint("merge"), column, key_column)
     if drop_repeats:
         stream = stream.dropDuplicates()
     if source_file is not None:
