@@ -42,6 +42,14 @@ def fresh_lake(spark: SparkSession, label: str) -> Lake:
     return Lake(spark, new_work_dir(spark, label))
 
 
+def stream_pattern(name: str) -> str:
+    """What a file stream reads below a tables folder to get one table, be it a file or a folder of files.
+
+    A stream takes a single file only by a pattern, so the name is written as one.
+    """
+    return f"{{{name}.parquet}}"
+
+
 def table_stream_options(name: str) -> dict[str, str]:
     """Options that make a file stream over a tables folder pick only ``<name>.parquet``."""
     return {"pathGlobFilter": f"{name}.parquet"}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.jobs import titles
-from lakeloom.jobs.common import SERIES, fresh_lake, table_path, table_stream_options
+from lakeloom.jobs.common import SERIES, fresh_lake, stream_pattern, table_path
 from lakeloom.operators.extract import split_keys
 from lakeloom.plans import marts
 from lakeloom.plans.runner import run
@@ -32,12 +32,11 @@ def _stream(
 ) -> DataFrame:
     stream_extract(
         spark,
-        tables_dir,
+        f"{tables_dir.rstrip('/')}/{stream_pattern(source)}",
         "parquet",
         spark.read.parquet(table_path(tables_dir, source)).schema,
         lake.stream_path("bronze", PIPELINE, table),
         lake.checkpoint_path("bronze", PIPELINE, table),
-        options=table_stream_options(source),
         keys=keys,
         column=column,
         key_column=key_column,
@@ -107,8 +106,8 @@ def series_cast_spec(spark: SparkSession, tables_dir: str, series: Sequence[str]
             {"name": "episode", "file": "title_episode.parquet", "format": "parquet",
              "filter": f"parentTconst IN ({wanted})",
              "silver": {"select": ["tconst AS episode_id", "parentTconst AS series_id"]}},
-            {"name": "principals", "file": f"{tables_dir.rstrip('/')}/", "format": "parquet",
-             "options": table_stream_options("title_principals"), "stream": {"drop_repeats": True},
+            {"name": "principals", "file": stream_pattern("title_principals"), "format": "parquet",
+             "stream": {"drop_repeats": True},
              "schema": ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in credits),
              "join_filter": {"column": "tconst", "keys": [{"table": "episode", "column": "tconst"}]},
              "silver": {"select": ["tconst AS episode_id", "nconst", "category"]}},
