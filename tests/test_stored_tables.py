@@ -24,6 +24,7 @@ def _rows(df):
     crew.director_episode_ratings,
     crew.names_stream_extract,
     crew.principals_stream_extract,
+    crew.series_added_run,
 ])
 def test_streams_read_tables_in_folders(spark, small_dir, in_folders, job):
     found = _rows(job(spark, in_folders))
