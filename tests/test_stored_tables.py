@@ -25,6 +25,7 @@ def _rows(df):
     crew.names_stream_extract,
     crew.principals_stream_extract,
     crew.series_added_run,
+    crew.series_cast_credits,
 ])
 def test_streams_read_tables_in_folders(spark, small_dir, in_folders, job):
     found = _rows(job(spark, in_folders))
