@@ -48,8 +48,3 @@ def stream_pattern(name: str) -> str:
     A stream takes a single file only by a pattern, so the name is written as one.
     """
     return f"{{{name}.parquet}}"
-
-
-def table_stream_options(name: str) -> dict[str, str]:
-    """Options that make a file stream over a tables folder pick only ``<name>.parquet``."""
-    return {"pathGlobFilter": f"{name}.parquet"}

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.jobs.common import fresh_lake, table_path, table_stream_options
+from lakeloom.jobs.common import fresh_lake, stream_pattern, table_path
 from lakeloom.operators.changes import version_history
 from lakeloom.operators.refine import RefineBlock, dedup, refine
 from lakeloom.plans import marts
@@ -60,11 +60,7 @@ def works_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream anime pages and upsert each work by id, keeping its latest fetch."""
     lake = fresh_lake(spark, "media_stream")
     schema = spark.read.parquet(table_path(tables_dir, "anime_pages")).schema
-    stream = (
-        spark.readStream.schema(schema)
-        .options(**table_stream_options("anime_pages"))
-        .parquet(tables_dir)
-    )
+    stream = spark.readStream.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{stream_pattern('anime_pages')}")
     block = typed_works("anime")
     stream_upsert(
         stream.withColumn("_ingested_at", F.current_timestamp()),

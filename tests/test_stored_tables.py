@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakeloom.jobs import crew
+from lakeloom.jobs import crew, incremental
 from lakeloom.jobs.common import CREW_SOURCES, MEDIA_SOURCES, TITLE_SOURCES
 from lakeloom.workspace import new_work_dir
 
@@ -26,6 +26,7 @@ def _rows(df):
     crew.principals_stream_extract,
     crew.series_added_run,
     crew.series_cast_credits,
+    incremental.works_stream_upsert,
 ])
 def test_streams_read_tables_in_folders(spark, small_dir, in_folders, job):
     found = _rows(job(spark, in_folders))
