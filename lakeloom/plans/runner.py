@@ -221,7 +221,7 @@ class _Run:
                 column=join.column if join else None,
                 key_column="_key",
                 drop_repeats=table.stream.drop_repeats,
-                source_file=table.file,
+                source_file=table.source_name,
                 max_files_per_trigger=table.stream.max_files_per_trigger,
                 timeout_seconds=self.stream_timeout,
             )
@@ -267,7 +267,7 @@ class _Run:
             df = project(df, table.select)
         if table.join_filter:
             df = semi_join(df, self._keys(table), table.join_filter.column, "_key")
-        return stamp_audit(df, table.file, self.ingested_at)
+        return stamp_audit(df, table.source_name, self.ingested_at)
 
     # -- silver and gold -------------------------------------------------------
     def silver(self) -> None:

@@ -105,6 +105,12 @@ class TableSpec:
     silver: RefineBlock | None = None
     stream: StreamSettings | None = None
 
+    @property
+    def source_name(self) -> str:
+        """The file, folder or glob, with the pattern that chooses files of the folder."""
+        pattern = self.options.get("pathGlobFilter")
+        return f"{self.file}/{pattern}" if pattern else self.file
+
 
 @dataclass(frozen=True)
 class ViewSpec:

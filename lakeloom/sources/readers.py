@@ -16,7 +16,9 @@ Three formats, each a preset of Spark reader options that a table's own
 
 Delimited files are read without schema inference: every column is a
 string and typing is the silver layer's job.  Paths may be globs, so
-``dir/year_*.json`` reads every matching page and skips other files.
+``dir/year_*.json`` reads every matching page and skips other files.  Spark lists
+each match of a glob on its own, so for very many files name the folder and set
+the option ``pathGlobFilter``.
 Parallelism comes from the number of files (a gzip file is one split).
 """
 

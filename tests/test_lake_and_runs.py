@@ -5,6 +5,7 @@ from lakeloom.plans.records import check_events, layer_events
 from lakeloom.plans.runner import GateFailed, run
 from lakeloom.plans.spec import RunSpec, SpecError, validate_spec
 from lakeloom.sources.lake import Lake, TableNotFound
+from lakeloom.sources.readers import read_source
 from lakeloom.specs import load_spec, spec_names
 from lakeloom.workspace import new_work_dir
 
@@ -97,3 +98,17 @@ def test_run_gates_aborts_and_records(spark):
     assert "items" not in [t.name for t in spark.catalog.listTables()]
     with pytest.raises(SpecError):
         run(spark, _spec(False), lake, layers=["silver", "platinum"])
+
+
+def test_pages_are_read_as_one_folder(spark, tmp_path):
+    (tmp_path / "anime").mkdir()
+    for name in ("year_1_page_1", "year_1_page_2", "year_2_page_1", "snapshot_meta"):  # made up for the test
+        (tmp_path / "anime" / f"{name}.json").write_text(f'{{"pagina": "{name}"}}\n')
+    table = load_spec("media").table("anime")
+    pages = read_source(spark, f"{tmp_path}/{table.file}", table.format, table.options)
+    assert pages._jdf.queryExecution().analyzed().relation().location().rootPaths().size() == 1
+    run(spark, load_spec("media"), f"{tmp_path}/lake", layers=["bronze"], tables=["anime"], source_base=str(tmp_path), gate=False)
+    stored = Lake(spark, f"{tmp_path}/lake").read("bronze", "media", "anime").select("pagina", "_source_file")
+    assert sorted(map(tuple, stored.collect())) == [
+        (name, "anime/year_*.json") for name in ("year_1_page_1", "year_1_page_2", "year_2_page_1")
+    ]
