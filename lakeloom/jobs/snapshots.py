@@ -34,7 +34,7 @@ def _summaries(episode: DataFrame, ratings: DataFrame) -> DataFrame:
 def refresh_season_summaries(lake: Lake, episode: DataFrame, ratings: DataFrame, buckets: int = 32) -> DataFrame:
     """Bring the stored season summaries up to date with a new snapshot of ``ratings`` (raw strings).
 
-    The first call stores summaries of all seasons.  Later ones find the titles
+    The first call stores summaries of all seasons and touches none.  Later ones find the titles
     that changed since the last snapshot, work out only the seasons these belong
     to, and rewrite only the buckets in which a summary differs.  ``episode`` has
     ``episode_id``, ``series_id`` and ``season``.  ``buckets`` must stay the same from
@@ -50,6 +50,9 @@ def refresh_season_summaries(lake: Lake, episode: DataFrame, ratings: DataFrame,
     if not snapshot.exists():
         summaries.create(_summaries(episode, ratings))
         snapshot.create(ratings)
+        return summaries.read().select(
+            *GROUP, F.lit(0).cast("long").alias("changed_episodes"), "episodes", "avg_rating", "total_votes"
+        ).limit(0)
     names = ("bronze", PIPELINE, "ratings_changes")
     lake.write(snapshot_changes(snapshot.read(), ratings, "tconst", VALUES), *names)
     changes = lake.read(*names)

@@ -40,6 +40,7 @@ def test_refresh_touches_only_seasons_with_changes(spark, lake):
     first = _ratings(spark, e1=("7.0", "10"), e2=("8.0", "10"), e4=("5.0", "1"), e6=("9.1", "3"), x=("1.0", "1"))
     second = _ratings(spark, e1=("7.0", "10"), e2=("9.0", "10"), e3=("6.5", "\\N"), e6=("9.1", "3"), x=("2.0", "1"))
     assert refresh_season_summaries(lake, episode, first).count() == 0
+    assert not lake.exists("bronze", "titles", "ratings_changes")  # the first snapshot is not compared with itself
     before = stored_summaries(lake).parts()
     touched = refresh_season_summaries(lake, episode, second)
     assert _rows(touched) == sorted(
