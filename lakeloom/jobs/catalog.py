@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from lakeloom.jobs.common import fresh_lake, read_table
 from lakeloom.operators.profile import Reference, id_uses, missing_ids, profile_columns, reference_summary
+from lakeloom.plans.runner import new_session
 
 CATALOG_TABLES = ["title_episode", "title_basics", "title_ratings", "title_crew", "title_principals", "name_basics"]
 
+#: Bytes of stored ids that one task counts; in memory they take many times as much.
+PORTION = "16m"
+
 TITLE_KEY, PERSON_KEY = ("title_basics", "tconst"), ("name_basics", "nconst")
 REFERENCES = [
     Reference("title_episode", "tconst", *TITLE_KEY),
@@ -42,8 +46,10 @@ def reference_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether every title and person id that a table names has a row in the table that defines it.
 
     The missing ids themselves are stored as ``silver.catalog.missing_ids``
-    of the job's lake, with their reference and number of uses.
+    of the job's lake, with their reference and number of uses.  A task counts
+    the different ids of its input in memory, so tables are read in small portions.
     """
+    spark = new_session(spark, {"spark.sql.files.maxPartitionBytes": PORTION})
     uses, missing = [], []
     for defined_in, key in (TITLE_KEY, PERSON_KEY):
         named = [id_uses(read_table(spark, tables_dir, r.table), r) for r in REFERENCES if r.defined_in == defined_in]

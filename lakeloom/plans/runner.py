@@ -92,7 +92,7 @@ class RunResult:
         )
 
 
-def _new_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+def new_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session with the spec's settings that broadcasts a table only once its size is measured.
 
     Stored keys are well compressed.  By the size of their files, Spark would send
@@ -141,7 +141,7 @@ class _Run:
         self.skip_failed = skip_failed
         self.aside: dict[str, int] = {}  # rows set aside per silver table
         self.only = None if only is None else set(only)
-        self.session = _new_session(spark, spec.settings)
+        self.session = new_session(spark, spec.settings)
         self.spec = spec
         self.lake = Lake(self.session, lake.root, lake.fmt)
         self.abort = abort_on_fail
@@ -285,7 +285,7 @@ class _Run:
         self._build("silver", build)
 
     def gold(self) -> None:
-        views = _new_session(self.session, self.spec.settings)
+        views = new_session(self.session, self.spec.settings)
         gold_lake = Lake(views, self.lake.root, self.lake.fmt)
         partial = self.only is not None or self.skip_failed
         for table in self.spec.tables:

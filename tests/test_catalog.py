@@ -1,6 +1,6 @@
 """Column profiles and references between tables, on rows built here."""
 
-from lakeloom.jobs.catalog import reference_integrity, source_profile
+from lakeloom.jobs.catalog import PORTION, reference_integrity, source_profile
 from lakeloom.operators.profile import Reference, profile_columns
 from lakeloom.workspace import new_work_dir
 
@@ -43,6 +43,13 @@ def test_references_count_every_use_of_a_missing_id(spark):
     }
 
 
+def test_references_are_counted_in_small_portions(spark, small_dir):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    session = reference_integrity(spark, small_dir).sparkSession
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == PORTION
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
 def test_profile_covers_every_column_of_the_catalog(spark, small_dir):
     rows = source_profile(spark, small_dir).collect()
     assert len({(r["table_name"], r["column_name"]) for r in rows}) == len(rows) > 20
